@@ -38,8 +38,11 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: str, slice_width: int,
     keys = list(keys)
     carry = list(carry)
     order_col = F.col(order)
-    slice_of = F.expr(f"(`{order}` - pmod(`{order}`, {int(slice_width)})) div {int(slice_width)}")
-    sliced = df.withColumn(_SLICE, slice_of)
+    # Non-nullable, so the join adds no null filter to one side only and both
+    # sides keep sharing the exchange below them.
+    slice_of = F.coalesce(F.expr(f"(`{order}` - pmod(`{order}`, {int(slice_width)})) div {int(slice_width)}"), F.lit(0))
+    base = df.withColumn(_SLICE, slice_of)
+    sliced = base
 
     w = Window.partitionBy(*keys, _SLICE).orderBy(order)
     summary_aggs = []
@@ -57,8 +60,7 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: str, slice_width: int,
         summary_aggs.append(F.max_by(carried, order_col).alias("_last"))
 
     ws = Window.partitionBy(*keys).orderBy(_SLICE)
-    summary = df.withColumn(_SLICE, slice_of)
-    summary = summary.groupBy(*keys, _SLICE).agg(*summary_aggs)
+    summary = base.groupBy(*keys, _SLICE).agg(*summary_aggs)
     edge = [*keys, _SLICE]
     if running_sum:
         summary = summary.withColumn("_offset", F.coalesce(F.sum("_slice_sum").over(ws.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))

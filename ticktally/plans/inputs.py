@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticktally.functions.payloads import present, utf8
 from ticktally.operators.records import counted_records
 from ticktally.operators.upsert import clean_updates
 from ticktally.sources.kafka import decode_records, distinct_records
@@ -22,13 +23,15 @@ def kafka_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def counted_kafka(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """The records the counting job sees: ``key`` (whole payload) and ``ts``, non-empty payloads only."""
-    recs = kafka_records(spark, data_dir)
-    base = counted_records(recs)
-    if not keep:
-        return base
-    return recs.where(F.col("payload").isNotNull() & (F.length("payload") > 0)).select(
-        F.col("payload").alias("key"), "ts", *keep)
+    """The records the counting job sees: ``key`` (whole payload) and ``ts``, non-empty payloads only.
+
+    Only the columns counting needs are deduplicated, so the scan skips the
+    record key.  ``keep`` adds record columns such as ``topic``.
+    """
+    cols = ["topic", "partition", "offset", "value", "timestamp"]
+    recs = distinct_records(raw_kafka(spark, data_dir), cols)
+    decoded = recs.select(utf8("value").alias("key"), F.col("timestamp").alias("ts"), *keep)
+    return decoded.where(present("key"))
 
 
 def counted_feed(spark: SparkSession, data_dir: str) -> DataFrame:

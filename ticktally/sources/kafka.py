@@ -68,14 +68,17 @@ def decode_records(raw: DataFrame) -> DataFrame:
     )
 
 
-def distinct_records(raw: DataFrame) -> DataFrame:
+def distinct_records(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per record: redelivered copies (equal in topic, partition, offset) collapse.
 
-    On a stream the deduplication state would grow without bound, so streams
-    deduplicate inside the keyed counting state instead (see the streaming
-    package); this batch form is a hash aggregate on the record id.
+    A redelivered copy is identical in every column, so ``distinct`` over the
+    needed columns is the same as deduplicating by record id, and it stays a
+    hash aggregate with map-side combining (``dropDuplicates`` would keep
+    the other columns in a sort-based ``first`` buffer).  Streams use a
+    watermark-bounded deduplication instead (see the streaming package).
     """
-    return raw.dropDuplicates(RECORD_ID)
+    cols = columns or raw.columns
+    return raw.select(*cols).distinct()
 
 
 def kafka_source(raw: DataFrame, topics: str | Iterable[str] | None = PRODUCTION_TOPICS) -> DataFrame:
