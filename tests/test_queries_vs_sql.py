@@ -1,11 +1,13 @@
 """Every query with a reference SQL statement returns exactly its rows at sf0.01."""
 
+import os
+
 import pytest
 
 from ticktally.plans import audits, audits_sql, counting, counting_sql, profiles, profiles_sql, records
 from ticktally.plans import reports, reports_sql, store, store_sql
 from tests.compare import assert_same
-from tests.conftest import duck
+from tests.conftest import data_root, duck
 
 CASES = [
     (counting.window_count_changes, counting_sql.WINDOW_COUNT_JOB_SQL, ()),
@@ -61,6 +63,7 @@ CASES = [
     (store.sink_error_summary, store_sql.SINK_ERROR_SUMMARY_SQL, ()),
     (profiles.profile_resolution, profiles_sql.PROFILE_RESOLUTION_SQL, ()),
     (profiles.profile_topics, profiles_sql.PROFILE_TOPICS_SQL, ()),
+    (profiles.profile_backfill, profiles_sql.PROFILE_BACKFILL_SQL, ()),
 ]
 
 
@@ -69,6 +72,22 @@ def con(sf001):
     return duck(sf001)
 
 
+@pytest.fixture(scope="module")
+def odd():
+    return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="module")
+def odd_con(odd):
+    return duck(odd)
+
+
 @pytest.mark.parametrize("fn,sql,json_cols", CASES, ids=[c[0].__name__ for c in CASES])
 def test_query_matches_sql(spark, sf001, con, fn, sql, json_cols):
     assert_same(fn(spark, sf001), con, sql, json_cols)
+
+
+# The odd tables hold nulls, repeated rows and repeated keys.
+@pytest.mark.parametrize("fn,sql,json_cols", CASES, ids=[c[0].__name__ for c in CASES])
+def test_query_matches_sql_on_odd_rows(spark, odd, odd_con, fn, sql, json_cols):
+    assert_same(fn(spark, odd), odd_con, sql, json_cols)

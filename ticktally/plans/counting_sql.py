@@ -66,11 +66,12 @@ def immediate_sql(window_s: int, slide_s: int) -> str:
 def idle_sql(window_s: int, slide_s: int, ttl_s: int, records_cte: str = COUNTED_RECORDS_CTE) -> str:
     """The change log with idle zeros.
 
-    A zero at z is cancelled when some record of the key enters in
+    A zero at z is cancelled when some record of the key that is counted at
+    all (its leave tick is after its enter tick) enters in
     ``(z, z + floor(TTL / S) * S]``; kept zeros move to ``z + floor(TTL / S) * S``;
     then a row equal to the previous kept row of its key is dropped.
     """
-    s = slide_s * 1_000_000
+    w, s = window_s * 1_000_000, slide_s * 1_000_000
     ttl = (ttl_s * 1_000_000 // s) * s
     return _moves_cte(records_cte, window_s, slide_s) + f""",
 kept AS (
@@ -78,7 +79,8 @@ kept AS (
   WHERE m.cnt > 0 OR NOT EXISTS (
     SELECT 1 FROM r WHERE r.key = m.key
       AND (floor(r.ts / {s})::BIGINT + 1) * {s} > m.tick
-      AND (floor(r.ts / {s})::BIGINT + 1) * {s} <= m.tick + {ttl})
+      AND (floor(r.ts / {s})::BIGINT + 1) * {s} <= m.tick + {ttl}
+      AND floor((r.ts + {w}) / {s}) > floor(r.ts / {s}))
 ),
 seq AS (SELECT key, tick, cnt, lag(cnt) OVER (PARTITION BY key ORDER BY tick) AS prev FROM kept)
 SELECT key, make_timestamp(CASE WHEN cnt = 0 THEN tick + {ttl} ELSE tick END) AS tick, cnt
