@@ -108,6 +108,7 @@ def test_delta_plan_has_no_expand_and_never_windows_a_whole_key(spark, sf001):
 
 
 def test_window_at_pushes_the_time_filter_to_the_scan(spark, sf001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     plan = _plan(counting.active_keys(spark, sf001))
     pushed = re.findall(r"PushedFilters: \[([^\]]*)\]", plan)
     assert any("GreaterThanOrEqual(timestamp" in p and "LessThan(timestamp" in p for p in pushed)
