@@ -120,3 +120,69 @@ def detector(window_us: int, slide_us: int, ttl_us: int):
             yield pd.DataFrame({"key": [k] * len(out_t), "tick": out_t, "cnt": out_c})
 
     return fn
+
+
+UPDATE_INPUT_SCHEMA = "id string, t long, n long, event_time timestamp"
+UPDATE_OUTPUT_SCHEMA = "id string, tick long, cnt long"
+UPDATE_STATE_SCHEMA = T.StructType([
+    T.StructField("ticks", T.ArrayType(T.LongType())),
+    T.StructField("ns", T.ArrayType(T.LongType())),
+    T.StructField("last_t", T.LongType()),
+    T.StructField("held", T.LongType()),
+])
+
+
+def update_detector(ttl_us: int):
+    """State function for count sequences per id (``id, t, n``), with an idle timeout.
+
+    Inputs are processed in tick order once the watermark reaches them; a
+    zero clears the id, an equal count is silent, and an id holding a count
+    with no input for more than the TTL emits ``(last_input + TTL, 0)``.
+    Repeated inputs at one tick count once.
+    """
+
+    def fn(key, pdfs, state):
+        (k,) = key
+        if state.exists:
+            ticks, ns, last_t, held = state.get
+        else:
+            ticks, ns, last_t, held = [], [], NONE, NONE
+        all_t, all_n = [np.asarray(ticks, np.int64)], [np.asarray(ns, np.int64)]
+        for pdf in pdfs:
+            all_t.append(pdf["t"].to_numpy(dtype=np.int64))
+            all_n.append(pdf["n"].to_numpy(dtype=np.int64))
+        t_arr, n_arr = np.concatenate(all_t), np.concatenate(all_n)
+        uniq, first = np.unique(t_arr, return_index=True)
+        vals = n_arr[first]
+        wm = state.getCurrentWatermarkMs() * 1000 - CLOCK_OFFSET_US
+        out_t, out_c = [], []
+        due = uniq <= wm
+        for t, n in zip(uniq[due].tolist(), vals[due].tolist()):
+            if held != NONE and t > last_t + ttl_us:
+                out_t.append(last_t + ttl_us)
+                out_c.append(0)
+                held = NONE
+            if n == 0:
+                held = NONE
+            elif held != n:
+                out_t.append(t)
+                out_c.append(n)
+                held = n
+            last_t = t
+        if held != NONE and last_t + ttl_us <= wm:
+            out_t.append(last_t + ttl_us)
+            out_c.append(0)
+            held = NONE
+        left_t, left_n = uniq[~due], vals[~due]
+        if len(left_t) == 0 and held == NONE:
+            state.remove()
+        else:
+            state.update((left_t.tolist(), left_n.tolist(), int(last_t), int(held)))
+            nxt = [int(left_t.min())] if len(left_t) else []
+            if held != NONE:
+                nxt.append(last_t + ttl_us)
+            state.setTimeoutTimestamp((min(nxt) + CLOCK_OFFSET_US) // 1000 - 1)
+        if out_t:
+            yield pd.DataFrame({"id": [k] * len(out_t), "tick": out_t, "cnt": out_c})
+
+    return fn

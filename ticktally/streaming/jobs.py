@@ -19,7 +19,9 @@ from ticktally.functions.ticks import micros, seconds, to_timestamp, ttl_steps_u
 from ticktally.operators.changes import emit_on_change
 from ticktally.operators.upsert import latest_update_per_id, upsert_batch
 from ticktally.operators.windows import change_points, delta_points
-from ticktally.streaming.detector import CLOCK_OFFSET_US, INPUT_COLUMNS, NONE, OUTPUT_SCHEMA, STATE_SCHEMA, detector, event_time
+from ticktally.streaming.detector import (CLOCK_OFFSET_US, INPUT_COLUMNS, NONE, OUTPUT_SCHEMA, STATE_SCHEMA,
+                                         UPDATE_OUTPUT_SCHEMA, UPDATE_STATE_SCHEMA, detector, event_time,
+                                         update_detector)
 
 CHANGE_SCHEMA = T.StructType([
     T.StructField("key", T.StringType()), T.StructField("tick", T.TimestampType()), T.StructField("cnt", T.LongType()),
@@ -178,6 +180,23 @@ def windowed_counts_append(records: DataFrame, window_s: float, lateness_s: floa
     return agg.select("key", to_timestamp(micros(F.col("window.end")) - F.lit(CLOCK_OFFSET_US)).alias("window_end"), "cnt")
 
 
-__all__ = ["INPUT_COLUMNS", "change_log_stream", "detector_input", "dedupe_records", "handover_seeds",
+def idle_change_stream(updates: DataFrame, ttl_s: float, lateness_s: float, key: str = "id",
+                       tick: str = "tick", n: str = "cnt") -> DataFrame:
+    """The change detector with an idle timeout over a stream of ``(id, tick, cnt)`` updates.
+
+    The empty id is skipped.  Output ``id, tick, cnt`` rows are appended once
+    the watermark makes them final; they equal the batch
+    :func:`ticktally.operators.changes.expire_idle` on on-time input.
+    """
+    t = micros(tick)
+    rows = (updates.where(F.col(key) != "")
+            .select(F.col(key).alias("id"), t.alias("t"), F.col(n).cast("long").alias("n"), event_time(t).alias("event_time"))
+            .withWatermark("event_time", f"{int(lateness_s)} seconds"))
+    out = rows.groupBy("id").applyInPandasWithState(update_detector(seconds(ttl_s)), UPDATE_OUTPUT_SCHEMA,
+                                                    UPDATE_STATE_SCHEMA, "append", "EventTimeTimeout")
+    return out.select("id", to_timestamp(F.col("tick")).alias("tick"), "cnt")
+
+
+__all__ = ["idle_change_stream", "INPUT_COLUMNS", "change_log_stream", "detector_input", "dedupe_records", "handover_seeds",
            "start_change_log", "read_change_log", "sliding_count_stream", "start_upsert_log", "read_latest",
            "windowed_counts_append"]
