@@ -26,24 +26,29 @@ def micros(ts: Column | str) -> Column:
     return F.unix_micros(c.cast("timestamp"))
 
 
-def floor_to(us: Column, step_us: int) -> Column:
+def as_column(v: int | Column) -> Column:
+    """A whole number of microseconds as a column (per-row settings stay columns)."""
+    return v if isinstance(v, Column) else F.lit(int(v))
+
+
+def floor_to(us: Column, step_us: int | Column) -> Column:
     """Largest multiple of ``step_us`` not above ``us``."""
-    return us - F.pmod(us, F.lit(step_us))
+    return us - F.pmod(us, as_column(step_us))
 
 
-def bucket_end(us: Column, step_us: int) -> Column:
+def bucket_end(us: Column, step_us: int | Column) -> Column:
     """End of the half-open bucket ``[end - step, end)`` holding ``us``."""
-    return floor_to(us, step_us) + F.lit(step_us)
+    return floor_to(us, step_us) + as_column(step_us)
 
 
-def enter_tick(ts_us: Column, slide_us: int) -> Column:
+def enter_tick(ts_us: Column, slide_us: int | Column) -> Column:
     """First tick whose window ``[T - W, T)`` holds the instant."""
     return bucket_end(ts_us, slide_us)
 
 
-def leave_tick(ts_us: Column, window_us: int, slide_us: int) -> Column:
+def leave_tick(ts_us: Column, window_us: int | Column, slide_us: int | Column) -> Column:
     """First tick whose window no longer holds the instant."""
-    return bucket_end(ts_us + F.lit(window_us), slide_us)
+    return bucket_end(ts_us + as_column(window_us), slide_us)
 
 
 def to_timestamp(us: Column) -> Column:

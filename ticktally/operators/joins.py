@@ -1,0 +1,20 @@
+"""Joins with a small side whose size is checked before it is broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a settings-sized side may have and still be broadcast.
+BROADCAST_MAX_ROWS = 10_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
+               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join with ``small`` broadcast when it has at most ``max_rows`` rows, else a shuffle join.
+
+    The check counts at most ``max_rows + 1`` rows of the small side.
+    """
+    size = small.limit(max_rows + 1).count()
+    side = F.broadcast(small) if size <= max_rows else small
+    return big.join(side, on, how)

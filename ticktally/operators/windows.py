@@ -41,37 +41,48 @@ def batch_ticks(df: DataFrame, batch_s: float, ts: str = "ts", out: str = "batch
     return df.withColumn(out, to_timestamp(bucket_end(micros(ts), seconds(batch_s))))
 
 
-def delta_points(records: DataFrame, window_s: float, slide_s: float,
-                 key: str = "key", ts: str = "ts", keep_zero: bool = False) -> DataFrame:
-    """``key, tick (us), d, inflow``: net count change and entries at each tick.
+def setting_us(v: float | str) -> int | Column:
+    """A setting in seconds as microseconds; a string names a column that already holds microseconds.
+
+    Column settings let one plan count several configurations at once (one
+    per profile), grouped by the columns passed as ``group``.
+    """
+    return F.col(v) if isinstance(v, str) else seconds(v)
+
+
+def delta_points(records: DataFrame, window_s: float | str, slide_s: float | str,
+                 key: str = "key", ts: str = "ts", keep_zero: bool = False,
+                 group: tuple[str, ...] = ()) -> DataFrame:
+    """``*group, key, tick (us), d, inflow``: net count change and entries at each tick.
 
     Rows whose entries and exits cancel (``d = 0``) are dropped unless
     ``keep_zero``.  The sum is a partial-then-final hash aggregate, so a hot
     key is combined map-side before the shuffle and spread over its ticks after it.
     """
-    w_us, s_us = seconds(window_s), seconds(slide_s)
+    w_us, s_us = setting_us(window_s), setting_us(slide_s)
     t = micros(ts)
-    pts = (records.select(F.col(key).alias("key"), t.alias("_t"))
-           .select("key", F.inline(F.array(
-               F.struct(enter_tick(F.col("_t"), s_us).alias("tick"), F.lit(1).alias("d"), F.lit(1).alias("i")),
-               F.struct(leave_tick(F.col("_t"), w_us, s_us).alias("tick"), F.lit(-1).alias("d"), F.lit(0).alias("i")),
-           )))
-           .groupBy("key", "tick")
+    pts = (records.select(*group, F.col(key).alias("key"), t.alias("_t"),
+                          F.inline(F.array(
+                              F.struct(enter_tick(t, s_us).alias("tick"), F.lit(1).alias("d"), F.lit(1).alias("i")),
+                              F.struct(leave_tick(t, w_us, s_us).alias("tick"), F.lit(-1).alias("d"), F.lit(0).alias("i")),
+                          )))
+           .groupBy(*group, "key", "tick")
            .agg(F.sum("d").cast("long").alias("d"), F.sum("i").cast("long").alias("inflow")))
     return pts if keep_zero else pts.where(F.col("d") != 0)
 
 
-def change_points(records: DataFrame, window_s: float, slide_s: float, key: str = "key", ts: str = "ts",
-                  neighbours: bool = False, reach_s: float = 0.0) -> DataFrame:
-    """Every tick at which a key's count moves: ``key, tick (us), d, cnt``.
+def change_points(records: DataFrame, window_s: float | str, slide_s: float | str, key: str = "key", ts: str = "ts",
+                  neighbours: bool = False, reach_s: float = 0.0, group: tuple[str, ...] = (),
+                  slice_us: int | None = None) -> DataFrame:
+    """Every tick at which a key's count moves: ``*group, key, tick (us), d, cnt``.
 
     With ``neighbours`` the previous and next change of the key are added as
-    ``prev`` and ``next`` structs of ``tick, d``.
+    ``prev`` and ``next`` structs of ``tick, d``.  ``slice_us`` must be given
+    when the window or slide is a column.
     """
-    w_us, s_us = seconds(window_s), seconds(slide_s)
-    pts = delta_points(records, window_s, slide_s, key, ts)
-    width = slice_width(s_us, w_us, seconds(reach_s))
-    scanned = keyed_scan(pts, ["key"], "tick", width, running_sum="d",
+    pts = delta_points(records, window_s, slide_s, key, ts, group=group)
+    width = slice_us or slice_width(seconds(slide_s), seconds(window_s), seconds(reach_s))
+    scanned = keyed_scan(pts, [*group, "key"], "tick", width, running_sum="d",
                          carry=["tick", "d"] if neighbours else ())
     return scanned.withColumnRenamed("running", "cnt").drop("inflow")
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticktally.functions.ticks import MICROS_PER_SECOND as MICROS
 from ticktally.operators.changes import emit_on_change
+from ticktally.operators.joins import join_small
+from ticktally.operators.windows import slice_width
 from ticktally.plans.inputs import counted_feed, counted_kafka
-from ticktally.sources.kafka import topic_list
 from ticktally.sources.profiles import profile_topics as split_topics
 from ticktally.sources.profiles import resolve_profiles
 from ticktally.sources.tables import read_table
@@ -28,19 +28,26 @@ def profile_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counting job once per profile, with its own window, slide, source and topics, as one log.
 
-    The profile table holds a handful of settings rows, which are read on the
-    driver to build one counting plan per profile; the record data never
-    leaves the executors.
+    All profiles are counted in one plan: each record is joined to the
+    profiles that read it (a settings-sized table, broadcast after a size
+    check) and carries that profile's window, slide and TTL as columns, so
+    the landed records are scanned and deduplicated once.
     """
-    profiles = resolve_profiles(read_table(spark, data_dir, "job_profiles")).collect()
-    kafka = counted_kafka(spark, data_dir, keep=("topic",))
-    feed = counted_feed(spark, data_dir)
-    logs = []
-    for p in profiles:
-        if p["source"] == "feed":
-            recs = feed
-        else:
-            recs = kafka.where(F.col("topic").isin(topic_list(p["topics"] or ""))).select("key", "ts")
-        log = emit_on_change(recs, p["window_s"], p["slide_s"], 2 * p["window_s"])
-        logs.append(log.select(F.lit(p["profile"]).alias("profile"), "key", "tick", "cnt"))
-    return reduce(DataFrame.unionByName, logs)
+    resolved = resolve_profiles(read_table(spark, data_dir, "job_profiles"))
+    params = resolved.select(
+        "profile", "source",
+        (F.col("window_s").cast("long") * MICROS).alias("_w"),
+        (F.col("slide_s").cast("long") * MICROS).alias("_s"),
+        (F.col("ttl_s").cast("long") * MICROS).alias("_ttl"))
+    subscriptions = split_topics(resolved).join(params.where(F.col("source") == "kafka"), "profile")
+    kafka = join_small(counted_kafka(spark, data_dir, keep=("topic",)),
+                       subscriptions.select("topic", "profile", "_w", "_s", "_ttl"), "topic")
+    feed = join_small(counted_feed(spark, data_dir).withColumn("source", F.lit("feed")),
+                      params.where(F.col("source") == "feed"), "source")
+    cols = ["profile", "_w", "_s", "_ttl", "key", "ts"]
+    records = kafka.select(*cols).unionByName(feed.select(*cols))
+    # The slice width only has to exceed the longest span; settings are a few rows.
+    spans = params.agg(F.max(F.greatest("_w", "_ttl")).alias("m"), F.max("_s").alias("s")).first()
+    width = slice_width(int(spans["s"] or MICROS), int(spans["m"] or 0))
+    log = emit_on_change(records, "_w", "_s", "_ttl", group=("profile", "_w", "_s", "_ttl"), slice_us=width)
+    return log.select("profile", "key", "tick", "cnt")
