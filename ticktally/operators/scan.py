@@ -25,7 +25,7 @@ _SLICE = "_slice"
 
 def keyed_scan(df: DataFrame, keys: Sequence[str], order: str, slice_width: int,
                running_sum: str | None = None, prior_max: str | None = None,
-               carry: Sequence[str] = ()) -> DataFrame:
+               carry: Sequence[str] = (), keep_slice: bool = False) -> DataFrame:
     """Add per-key ordered aggregates to ``df`` (rows unique per keys and ``order``).
 
     * ``running``: inclusive running sum of ``running_sum`` in ``order``.
@@ -33,7 +33,10 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: str, slice_width: int,
     * ``prev`` / ``next``: structs of the ``carry`` columns of the previous and
       the next row of the key, NULL at the ends.
 
-    ``order`` must be integral; ``slice_width`` is in its units.
+    ``order`` must be integral; ``slice_width`` is in its units.  With
+    ``keep_slice`` the ``_slice`` column stays, and a later scan of the
+    output with the same keys and width reuses it together with the
+    ``(keys, _slice)`` partitioning, so it shuffles only its small summary.
     """
     keys = list(keys)
     carry = list(carry)
@@ -41,7 +44,7 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: str, slice_width: int,
     # Non-nullable, so the join adds no null filter to one side only and both
     # sides keep sharing the exchange below them.
     slice_of = F.coalesce(F.expr(f"(`{order}` - pmod(`{order}`, {int(slice_width)})) div {int(slice_width)}"), F.lit(0))
-    base = df.withColumn(_SLICE, slice_of)
+    base = df if _SLICE in df.columns else df.withColumn(_SLICE, slice_of)
     sliced = base
 
     w = Window.partitionBy(*keys, _SLICE).orderBy(order)
@@ -74,7 +77,7 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: str, slice_width: int,
         edge += ["_prev_last", "_next_first"]
 
     out = sliced.join(summary.select(*edge), on=[*keys, _SLICE], how="inner")
-    drop = [_SLICE]
+    drop = [] if keep_slice else [_SLICE]
     if running_sum:
         out = out.withColumn("running", F.col("_within_sum") + F.col("_offset"))
         drop += ["_within_sum", "_offset"]

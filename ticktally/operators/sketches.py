@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticktally.session import work_root
+
 # Rows of a task's summary that carry its total and its decrement, not a key.
 _TOTAL = "\u0000total"
 
@@ -68,7 +70,11 @@ def heavy_hitters(keys: DataFrame, share: float, k: int | None = None, key: str
     recount, which is a broadcast semi-join of that bounded list.
     """
     k = k or int(2 / share) + 1
-    summary = misra_gries(keys, k, key)
+    # The summaries are small (k rows per task); checkpointing them to the
+    # shared checkpoint folder lets the totals and the merge read them
+    # without scanning the input again.
+    work_root(keys.sparkSession)
+    summary = misra_gries(keys, k, key).checkpoint()
     totals = summary.agg(F.sum("rows").alias("n"), F.sum("dropped").alias("dropped")).first()
     n, dropped = int(totals["n"] or 0), int(totals["dropped"] or 0)
     merged = (summary.where(F.col("key") != _TOTAL).groupBy("key").agg(F.sum("est").alias("est"))
@@ -93,7 +99,8 @@ def approx_top_k(keys: DataFrame, k_top: int, eps: float, key: str = "key") -> D
     from ticktally.operators.rankings import top_k
 
     counters = max(1, -(-int(round(1 / eps)) // 1) - 1)
-    summary = misra_gries(keys, counters, key)
+    work_root(keys.sparkSession)
+    summary = misra_gries(keys, counters, key).checkpoint()
     stats = summary.agg(F.sum("dropped").alias("d"),
                         F.countDistinct(F.when(F.col("key") != _TOTAL, F.col("key"))).alias("held")).first()
     d, held = int(stats["d"] or 0), int(stats["held"] or 0)

@@ -199,7 +199,7 @@ def key_presence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     w_us, s_us = seconds(PROD_WINDOW_S), seconds(PROD_SLIDE_S)
     width = slice_width(s_us, w_us)
     pts = delta_points(counted_kafka(spark, data_dir), PROD_WINDOW_S, PROD_SLIDE_S, keep_zero=True)
-    counted = keyed_scan(pts, ["key"], "tick", width, running_sum="d").withColumnRenamed("running", "cnt")
+    counted = keyed_scan(pts, ["key"], "tick", width, running_sum="d", keep_slice=True).withColumnRenamed("running", "cnt")
     in_span = counted.where((F.col("cnt") > 0) | (F.col("d") < 0))
     starts = in_span.withColumn("_start", F.when((F.col("cnt") > 0) & (F.col("cnt") == F.col("d")), F.col("tick")))
     spans = keyed_scan(starts, ["key"], "tick", width, prior_max="_start")

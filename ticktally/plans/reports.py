@@ -59,9 +59,9 @@ def payload_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_key_share(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Payloads carrying at least ``share`` of all counted records, ranked with ties."""
-    recs = counted_kafka(spark, data_dir)
-    total = recs.select(F.count(F.lit(1))).scalar()
-    counts = recs.groupBy("key").agg(F.count(F.lit(1)).alias("records"))
+    counts = counted_kafka(spark, data_dir).groupBy("key").agg(F.count(F.lit(1)).alias("records"))
+    # A scalar subquery over the per-key counts; it reuses their exchange.
+    total = counts.select(F.sum("records")).scalar()
     hot = counts.where(F.col("records") >= total * F.lit(share))
     # At most 1 / share rows reach the ranking window.
     ranked = hot.withColumn("share", (F.col("records") / total).cast("double")).withColumn(
