@@ -44,7 +44,9 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: str, slice_width: int,
     # Non-nullable, so the join adds no null filter to one side only and both
     # sides keep sharing the exchange below them.
     slice_of = F.coalesce(F.expr(f"(`{order}` - pmod(`{order}`, {int(slice_width)})) div {int(slice_width)}"), F.lit(0))
-    base = df if _SLICE in df.columns else df.withColumn(_SLICE, slice_of)
+    # One exchange by (keys, slice) feeds both the window and the per-slice
+    # summary; a scan of an earlier scan's output keeps its partitioning.
+    base = df if _SLICE in df.columns else df.withColumn(_SLICE, slice_of).repartition(*keys, _SLICE)
     sliced = base
 
     w = Window.partitionBy(*keys, _SLICE).orderBy(order)
