@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ticktally.functions.payloads import present
 from ticktally.functions.ticks import bucket_end, micros, seconds, to_timestamp
 from ticktally.operators.scan import keyed_scan
-from ticktally.sources.kafka import RECORD_ID
+from ticktally.sources.kafka import RECORD_ID, distinct_records
 
 PARTITION = ["topic", "partition"]
 # Offsets per slice in ordered scans over a topic partition.
@@ -37,7 +37,7 @@ def offset_gaps(raw: DataFrame) -> DataFrame:
 
 def partition_offsets(raw: DataFrame) -> DataFrame:
     """Per topic partition: offset and time range, distinct records, next offset to read, empty values."""
-    records = raw.dropDuplicates(RECORD_ID)
+    records = distinct_records(raw, [*RECORD_ID, "value", "timestamp"])
     return records.groupBy(*PARTITION).agg(
         F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
         F.count(F.lit(1)).alias("records"), (F.max("offset") + 1).alias("next_offset"),
@@ -60,7 +60,7 @@ def flag_late(records: DataFrame, lateness_s: float, ts: str = "timestamp") -> D
 
 def late_record_report(raw: DataFrame, lateness_s: float) -> DataFrame:
     """One row per late record: its time, the watermark and how far behind it was."""
-    flagged = flag_late(raw.dropDuplicates(RECORD_ID).select(*RECORD_ID, "timestamp"), lateness_s)
+    flagged = flag_late(distinct_records(raw, [*RECORD_ID, "timestamp"]), lateness_s)
     lag = (micros("watermark") + F.lit(seconds(lateness_s)) - micros("timestamp")) / F.lit(1e6)
     return flagged.where("late").select(*RECORD_ID, F.col("timestamp").alias("ts"), "watermark",
                                         lag.cast("double").alias("lag_s"))
@@ -68,7 +68,7 @@ def late_record_report(raw: DataFrame, lateness_s: float) -> DataFrame:
 
 def on_time_topic_counts(raw: DataFrame, lateness_s: float, window_s: float) -> DataFrame:
     """Per topic and tumbling window: on-time non-empty records, and the late ones dropped."""
-    records = raw.dropDuplicates(RECORD_ID).where(present(F.col("value").cast("string")))
+    records = distinct_records(raw, [*RECORD_ID, "value", "timestamp"]).where(present(F.col("value").cast("string")))
     flagged = flag_late(records.select(*RECORD_ID, "timestamp"), lateness_s)
     return (flagged.withColumn("window_end", to_timestamp(bucket_end(micros("timestamp"), seconds(window_s))))
             .groupBy("topic", "window_end")

@@ -72,13 +72,16 @@ def distinct_records(raw: DataFrame, columns: list[str] | None = None) -> DataFr
     """One row per record: redelivered copies (equal in topic, partition, offset) collapse.
 
     A redelivered copy is identical in every column, so ``distinct`` over the
-    needed columns is the same as deduplicating by record id, and it stays a
-    hash aggregate with map-side combining (``dropDuplicates`` would keep
-    the other columns in a sort-based ``first`` buffer).  Streams use a
-    watermark-bounded deduplication instead (see the streaming package).
+    needed columns is the same as deduplicating by record id.  Rows are
+    hash-partitioned by the record id only (not by the payload, which may
+    be kilobytes long) and deduplicated by a hash aggregate inside each
+    partition; ``dropDuplicates`` would keep the other columns in a
+    sort-based ``first`` buffer.  Copies are rare, so skipping map-side
+    combining costs little.  Streams use a watermark-bounded
+    deduplication instead (see the streaming package).
     """
     cols = columns or raw.columns
-    return raw.select(*cols).distinct()
+    return raw.select(*cols).repartition(*RECORD_ID).distinct()
 
 
 def kafka_source(raw: DataFrame, topics: str | Iterable[str] | None = PRODUCTION_TOPICS) -> DataFrame:
