@@ -197,6 +197,39 @@ def idle_change_stream(updates: DataFrame, ttl_s: float, lateness_s: float, key:
     return out.select("id", to_timestamp(F.col("tick")).alias("tick"), "cnt")
 
 
-__all__ = ["idle_change_stream", "INPUT_COLUMNS", "change_log_stream", "detector_input", "dedupe_records", "handover_seeds",
+def start_bulk_upsert(changes: DataFrame, transport_factory, index: str, checkpoint: str,
+                      metrics_dir: str | None = None, count_field: str = "cnt", date_field: str = "updated_at",
+                      available_now: bool = True) -> StreamingQuery:
+    """Send each micro-batch's newest change per key to a search index in bulk.
+
+    Runs in ``foreachBatch``: the batch is compacted to one document per key,
+    encoded, and sent from the executors (``send_bulk``).  An item still
+    failing after the retries raises, which fails the batch; it is then
+    replayed from the checkpoint, and the upserts are idempotent.  Per-task
+    metrics are written to ``metrics_dir/batch_id=N`` when given.
+    """
+    from ticktally.operators.sinks import bulk_lines, send_bulk
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        latest = latest_update_per_id(batch, key="key")
+        lines = bulk_lines(latest, index, count_field, date_field)
+        metrics = send_bulk(lines, transport_factory).withColumn("batch_id", F.lit(batch_id))
+        if metrics_dir:
+            metrics.write.mode("overwrite").parquet(f"{metrics_dir}/batch_id={batch_id}")
+        else:
+            metrics.write.format("noop").mode("overwrite").save()
+
+    writer = changes.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
+    return writer.start()
+
+
+def start_console_preview(records: DataFrame, rows: int = 10, processing_time: str = "1 second") -> StreamingQuery:
+    """Print the first ``rows`` payloads of each micro-batch, as the echo job does."""
+    return (records.select("payload").writeStream.format("console").option("numRows", rows)
+            .option("truncate", "false").trigger(processingTime=processing_time).start())
+
+
+__all__ = ["start_bulk_upsert", "start_console_preview", "idle_change_stream", "INPUT_COLUMNS", "change_log_stream", "detector_input", "dedupe_records", "handover_seeds",
            "start_change_log", "read_change_log", "sliding_count_stream", "start_upsert_log", "read_latest",
            "windowed_counts_append"]
