@@ -118,3 +118,16 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(counting.window_count_changes(spark, sf001))
     read = re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
     assert read and all("key:binary" not in r and "timestampType" not in r for r in read)
+
+
+def test_empty_records_still_move_the_lateness_watermark(spark):
+    from datetime import datetime
+
+    from ticktally.operators.audits import on_time_topic_counts
+    from ticktally.sources.kafka import KAFKA_SCHEMA
+    def t(m):
+        return datetime(2024, 1, 1, 0, m)
+    rows = [(None, b"x", "t", 0, 0, t(0), 0), (None, b"", "t", 0, 1, t(30), 0), (None, b"y", "t", 0, 2, t(1), 0)]
+    out = on_time_topic_counts(spark.createDataFrame(rows, KAFKA_SCHEMA), 600, 300).collect()
+    # The empty record at 00:30 makes the one at 00:01 late.
+    assert sorted((r["window_end"].minute, r["records"], r["late_dropped"]) for r in out) == [(5, 1, 1)]

@@ -67,9 +67,14 @@ def late_record_report(raw: DataFrame, lateness_s: float) -> DataFrame:
 
 
 def on_time_topic_counts(raw: DataFrame, lateness_s: float, window_s: float) -> DataFrame:
-    """Per topic and tumbling window: on-time non-empty records, and the late ones dropped."""
-    records = distinct_records(raw, [*RECORD_ID, "value", "timestamp"]).where(present(F.col("value").cast("string")))
-    flagged = flag_late(records.select(*RECORD_ID, "timestamp"), lateness_s)
+    """Per topic and tumbling window: on-time non-empty records, and the late ones dropped.
+
+    Lateness is judged against every record of the partition, empty ones
+    included, as in :func:`late_record_report`; only then are empty
+    payloads left out of the counts.
+    """
+    records = distinct_records(raw, [*RECORD_ID, "value", "timestamp"])
+    flagged = flag_late(records, lateness_s).where(present(F.col("value").cast("string")))
     return (flagged.withColumn("window_end", to_timestamp(bucket_end(micros("timestamp"), seconds(window_s))))
             .groupBy("topic", "window_end")
             .agg(F.count_if(~F.col("late")).alias("records"), F.count_if("late").alias("late_dropped"))
