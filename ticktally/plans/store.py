@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ticktally.functions.ticks import bucket_end, micros, seconds, to_timestamp
 from ticktally.operators import changes, validation
 from ticktally.operators.sinks import OK_STATUSES, RETRYABLE_STATUSES, bulk_lines, result_documents as documents
-from ticktally.operators.upsert import (apply_updates, check_no_conflicts, latest_update_per_id as latest,
+from ticktally.operators.upsert import (check_no_conflicts, latest_update_per_id as latest,
                                         new_table_root, read_current, upsert_batch, write_version)
 from ticktally.plans.inputs import updates
 from ticktally.sources.profiles import resolve_profiles
