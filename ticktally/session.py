@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -66,8 +65,9 @@ def work_root(spark: SparkSession) -> str:
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unused folder below the work area, named by purpose and a random suffix."""
-    path = f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """A new, unused path below the work area, named by purpose and a random suffix.
+
+    Nothing is created here: Spark's writers and streaming checkpoints create
+    the folder on the shared file system when they first write to it.
+    """
+    return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
