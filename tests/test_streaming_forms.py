@@ -61,3 +61,27 @@ def test_click_event_generator_has_51_payloads_and_one_hot_key(spark):
     hot = max(counts, key=counts.get)
     assert '"openid":""' in hot and 0.4 < counts[hot] / 20_000 < 0.6
     assert all(p.startswith('{"pageCount":"1","ipCityId":"2","loginKey":"","openid":"') for p in counts)
+
+
+def test_arrival_clock_counts_fall_and_expire_without_new_input(spark, tmp_path):
+    import time
+
+    src = tmp_path / "lines"
+    spark.createDataFrame([("p",), ("p",), ("q",)], "key string").write.parquet(str(src))
+    stream = spark.readStream.schema("key string").parquet(str(src))
+    changes = jobs.change_log_stream(jobs.arrival_records(stream), 2, 1, 4, clock="arrival")
+    q = (changes.writeStream.format("memory").queryName("arrival_log").outputMode("append")
+         .trigger(processingTime="500 milliseconds").start())
+    deadline = time.time() + 60
+    rows = []
+    while time.time() < deadline:
+        time.sleep(1)
+        rows = spark.sql("SELECT * FROM arrival_log").collect()
+        if sum(1 for r in rows if r["cnt"] == 0) >= 2:
+            break
+    q.stop()
+    by_key = {}
+    for r in sorted(rows, key=lambda r: r["tick"]):
+        by_key.setdefault(r["key"], []).append(r["cnt"])
+    # Each key is counted once on arrival, then expires after the idle timeout.
+    assert by_key == {"p": [2, 0], "q": [1, 0]}

@@ -51,8 +51,17 @@ def event_time(ts_us: Column) -> Column:
     return F.timestamp_micros(ts_us + F.lit(CLOCK_OFFSET_US))
 
 
-def detector(window_us: int, slide_us: int, ttl_us: int):
-    """The state function for ``applyInPandasWithState`` (output mode ``append``)."""
+def detector(window_us: int, slide_us: int, ttl_us: int, clock: str = "event"):
+    """The state function for ``applyInPandasWithState`` (output mode ``append``).
+
+    ``clock="event"`` finalises ticks by the watermark and needs
+    ``EventTimeTimeout``.  ``clock="arrival"`` takes record times as their
+    arrival (the micro-batch time) and finalises ticks by the processing
+    clock with ``ProcessingTimeTimeout``, so counts fall and zeros are
+    written while nothing arrives, as a wall-clock job does.
+    """
+    if clock not in ("event", "arrival"):
+        raise ValueError("clock must be 'event' or 'arrival'")
     ttl_steps = (ttl_us // slide_us) * slide_us
 
     def floor_to(x: np.ndarray, step: int) -> np.ndarray:
@@ -81,7 +90,10 @@ def detector(window_us: int, slide_us: int, ttl_us: int):
         uniq, inv = np.unique(all_t, return_inverse=True)
         net = np.bincount(inv, weights=all_d, minlength=len(uniq)).astype(np.int64) if len(uniq) else np.zeros(0, np.int64)
 
-        wm = state.getCurrentWatermarkMs() * 1000 - CLOCK_OFFSET_US
+        if clock == "event":
+            wm = state.getCurrentWatermarkMs() * 1000 - CLOCK_OFFSET_US
+        else:
+            wm = state.getCurrentProcessingTimeMs() * 1000
         out_t, out_c = [], []
         due = uniq <= wm
         for tick, d in zip(uniq[due].tolist(), net[due].tolist()):
@@ -114,8 +126,10 @@ def detector(window_us: int, slide_us: int, ttl_us: int):
             nxt = [int(left_t.min())] if len(left_t) else []
             if zero_at != NONE:
                 nxt.append(zero_at + ttl_steps)
-            if nxt:
+            if nxt and clock == "event":
                 state.setTimeoutTimestamp((min(nxt) + CLOCK_OFFSET_US) // 1000 - 1)
+            elif nxt:
+                state.setTimeoutDuration(max(1, -(-(min(nxt) - wm) // 1000)))
         if out_t:
             yield pd.DataFrame({"key": [k] * len(out_t), "tick": out_t, "cnt": out_c})
 

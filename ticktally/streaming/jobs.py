@@ -50,20 +50,28 @@ def detector_input(records: DataFrame, key: str = "key", ts: str = "ts") -> Data
 
 
 def change_log_stream(inputs: DataFrame, window_s: float, slide_s: float, ttl_s: float,
-                      lateness_s: float) -> DataFrame:
+                      lateness_s: float = 0, clock: str = "event") -> DataFrame:
     """The change log of a stream of detector rows: ``key, tick, cnt``, appended once ticks are final.
 
-    Rows later than ``lateness_s`` behind the newest event time are dropped
-    (and counted in the query's ``numRowsDroppedByWatermark``).
+    With the event clock, rows later than ``lateness_s`` behind the newest
+    event time are dropped (and counted in the query's
+    ``numRowsDroppedByWatermark``).  With the arrival clock the input's
+    ``t`` must be the arrival time (see :func:`arrival_records`) and no row
+    is ever late.
     """
-    fn = detector(seconds(window_s), seconds(slide_s), seconds(ttl_s))
-    if not _has_watermark(inputs):
+    fn = detector(seconds(window_s), seconds(slide_s), seconds(ttl_s), clock)
+    if clock == "event" and not _has_watermark(inputs):
         inputs = inputs.withWatermark("event_time", f"{int(lateness_s)} seconds")
-    out = (inputs.groupBy("key")
-           .applyInPandasWithState(fn, OUTPUT_SCHEMA, STATE_SCHEMA, "append", "EventTimeTimeout"))
+    timeout = "EventTimeTimeout" if clock == "event" else "ProcessingTimeTimeout"
+    out = inputs.groupBy("key").applyInPandasWithState(fn, OUTPUT_SCHEMA, STATE_SCHEMA, "append", timeout)
     return out.select("key", to_timestamp(F.col("tick")).alias("tick"), "cnt")
 
 
+def arrival_records(records: DataFrame, key: str = "key") -> DataFrame:
+    """Detector rows timed by arrival: every row of a micro-batch gets the batch's time."""
+    return detector_input(records.withColumn("_arrival", F.current_timestamp()), key=key, ts="_arrival")
+
+
 def _has_watermark(df: DataFrame) -> bool:
     return "EventTimeWatermark" in df._jdf.queryExecution().analyzed().toString()
 
@@ -230,6 +238,6 @@ def start_console_preview(records: DataFrame, rows: int = 10, processing_time: s
             .option("truncate", "false").trigger(processingTime=processing_time).start())
 
 
-__all__ = ["start_bulk_upsert", "start_console_preview", "idle_change_stream", "INPUT_COLUMNS", "change_log_stream", "detector_input", "dedupe_records", "handover_seeds",
+__all__ = ["arrival_records", "start_bulk_upsert", "start_console_preview", "idle_change_stream", "INPUT_COLUMNS", "change_log_stream", "detector_input", "dedupe_records", "handover_seeds",
            "start_change_log", "read_change_log", "sliding_count_stream", "start_upsert_log", "read_latest",
            "windowed_counts_append"]
