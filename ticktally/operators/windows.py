@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticktally.functions.ticks import DAY_MICROS, bucket_end, enter_tick, leave_tick, micros, seconds, to_timestamp
+from ticktally.operators.keys import decode_keys, encode_keys
 from ticktally.operators.scan import keyed_scan
 
 # Ratio W / S above which the delta plan replaces the expand plan.
@@ -109,25 +110,35 @@ def _expanded_counts(records: DataFrame, window_s: float, slide_s: float, key: s
     return ticks.groupBy("key", "tick").agg(F.sum("n").cast("long").alias("cnt"))
 
 
-def _delta_counts(records: DataFrame, window_s: float, slide_s: float, key: str, ts: str) -> DataFrame:
+def _delta_counts(records: DataFrame, window_s: float, slide_s: float, key: str, ts: str,
+                  compact_keys: bool = False) -> DataFrame:
     w_us, s_us = seconds(window_s), seconds(slide_s)
-    cp = change_points(records, window_s, slide_s, key, ts, neighbours=True, reach_s=window_s + slide_s)
-    live = cp.where(F.col("cnt") > 0)
+    if compact_keys:
+        coded, dictionary = encode_keys(records.select(F.col(key).alias("key"), F.col(ts).alias("ts")), "key")
+        cp = change_points(coded, window_s, slide_s, "key", "ts", neighbours=True, reach_s=window_s + slide_s)
+        live = decode_keys(cp.where(F.col("cnt") > 0).select("key", "cnt", "tick", "next"), dictionary, "key")
+    else:
+        cp = change_points(records, window_s, slide_s, key, ts, neighbours=True, reach_s=window_s + slide_s)
+        live = cp.where(F.col("cnt") > 0)
     return live.select("key", "cnt", F.explode(F.sequence("tick", F.col("next.tick") - F.lit(s_us), F.lit(s_us))).alias("tick"))
 
 
 def sliding_count(records: DataFrame, window_s: float, slide_s: float, key: str = "key", ts: str = "ts",
-                  plan: str = "auto") -> DataFrame:
+                  plan: str = "auto", compact_keys: bool = False) -> DataFrame:
     """``key, tick, cnt`` for every tick at which a key's count is positive.
 
     Windows that are not yet full are emitted too; with ``slide_s == window_s``
     these are tumbling counts.  ``plan`` is ``"expand"``, ``"delta"`` or
-    ``"auto"`` (expand up to ``EXPAND_LIMIT`` ticks per record).
+    ``"auto"`` (expand up to ``EXPAND_LIMIT`` ticks per record).  With
+    ``compact_keys`` the delta plan runs on key fingerprints and restores the
+    payloads before the ticks are listed.
     """
     if plan == "auto":
         plan = "expand" if -(-seconds(window_s) // seconds(slide_s)) <= EXPAND_LIMIT else "delta"
-    build = _expanded_counts if plan == "expand" else _delta_counts
-    out = build(records, window_s, slide_s, key, ts)
+    if plan == "expand":
+        out = _expanded_counts(records, window_s, slide_s, key, ts)
+    else:
+        out = _delta_counts(records, window_s, slide_s, key, ts, compact_keys)
     return out.select("key", to_timestamp(F.col("tick")).alias("tick"), "cnt")
 
 

@@ -31,6 +31,9 @@ PROD_WINDOW_S, PROD_SLIDE_S = 7200, 1
 PROD_TTL_S = 2 * PROD_WINDOW_S
 DEV_WINDOW_S, DEV_SLIDE_S = 60, 1
 DEV_TTL_S = 2 * DEV_WINDOW_S
+# Change logs run on 128-bit payload fingerprints: payloads are long JSON
+# strings, and the delta plan would otherwise shuffle them several times.
+COMPACT_KEYS = True
 # Report instants used by the as-of queries.
 AS_OF = datetime(2024, 5, 7, 12, 0, 0, tzinfo=timezone.utc)
 AT_TICK = datetime(2024, 5, 7, 21, 0, 0, tzinfo=timezone.utc)
@@ -56,7 +59,7 @@ def run_counting_job(spark: SparkSession, records: DataFrame, window_s: float, s
                      ttl_s: float, result_root: str | None = None, initial: DataFrame | None = None,
                      purpose: str = "change-log") -> DataFrame:
     """Count, write the change log as a table, and upsert each key's latest change into the result table."""
-    changes = emit_on_change(records, window_s, slide_s, ttl_s)
+    changes = emit_on_change(records, window_s, slide_s, ttl_s, compact_keys=COMPACT_KEYS)
     log = spark.read.parquet(write_change_log(spark, changes, purpose))
     root = result_root or new_table_root(spark, "result-table")
     base = initial if initial is not None else spark.createDataFrame([], RESULT_SCHEMA)
@@ -74,17 +77,20 @@ def window_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_count_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production change log as a lazy DataFrame (nothing written)."""
-    return emit_on_change(counted_kafka(spark, data_dir), PROD_WINDOW_S, PROD_SLIDE_S, PROD_TTL_S)
+    return emit_on_change(counted_kafka(spark, data_dir), PROD_WINDOW_S, PROD_SLIDE_S, PROD_TTL_S,
+                          compact_keys=COMPACT_KEYS)
 
 
 def emit_on_change_dev(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change log with idle zeros at the development settings (60 s / 1 s, TTL 120 s)."""
-    return emit_on_change(counted_kafka(spark, data_dir), DEV_WINDOW_S, DEV_SLIDE_S, DEV_TTL_S)
+    return emit_on_change(counted_kafka(spark, data_dir), DEV_WINDOW_S, DEV_SLIDE_S, DEV_TTL_S,
+                          compact_keys=COMPACT_KEYS)
 
 
 def emit_on_change_immediate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change log with zeros written when counts fall to zero, production window."""
-    return emit_on_change(counted_kafka(spark, data_dir), PROD_WINDOW_S, PROD_SLIDE_S, zero="immediate")
+    return emit_on_change(counted_kafka(spark, data_dir), PROD_WINDOW_S, PROD_SLIDE_S, zero="immediate",
+                          compact_keys=COMPACT_KEYS)
 
 
 def incremental_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +102,7 @@ def feed_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The debug path: feed lines keyed by whole line, counted by arrival time, change log written."""
     lines = line_records(read_table(spark, data_dir, "feed_lines"))
     records = drop_empty(lines).select(F.col("payload").alias("key"), "ts")
-    changes = emit_on_change(records, DEV_WINDOW_S, DEV_SLIDE_S, DEV_TTL_S)
+    changes = emit_on_change(records, DEV_WINDOW_S, DEV_SLIDE_S, DEV_TTL_S, compact_keys=COMPACT_KEYS)
     return spark.read.parquet(write_change_log(spark, changes, "feed-change-log"))
 
 
@@ -113,7 +119,7 @@ def change_volume_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliding_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payload's one-minute count at every second it is positive."""
-    return sliding(counted_kafka(spark, data_dir), DEV_WINDOW_S, DEV_SLIDE_S)
+    return sliding(counted_kafka(spark, data_dir), DEV_WINDOW_S, DEV_SLIDE_S, compact_keys=COMPACT_KEYS)
 
 
 def sliding_count_long_window(spark: SparkSession, data_dir: str) -> DataFrame:

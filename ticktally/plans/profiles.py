@@ -9,6 +9,7 @@ from ticktally.functions.ticks import MICROS_PER_SECOND as MICROS
 from ticktally.operators.changes import emit_on_change
 from ticktally.operators.joins import join_small
 from ticktally.operators.windows import slice_width
+from ticktally.plans.counting import COMPACT_KEYS
 from ticktally.plans.inputs import counted_feed, counted_kafka
 from ticktally.sources.profiles import profile_topics as split_topics
 from ticktally.sources.profiles import resolve_profiles
@@ -49,5 +50,6 @@ def profile_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     # The slice width only has to exceed the longest span; settings are a few rows.
     spans = params.agg(F.max(F.greatest("_w", "_ttl")).alias("m"), F.max("_s").alias("s")).first()
     width = slice_width(int(spans["s"] or MICROS), int(spans["m"] or 0))
-    log = emit_on_change(records, "_w", "_s", "_ttl", group=("profile", "_w", "_s", "_ttl"), slice_us=width)
+    log = emit_on_change(records, "_w", "_s", "_ttl", group=("profile", "_w", "_s", "_ttl"), slice_us=width,
+                         compact_keys=COMPACT_KEYS)
     return log.select("profile", "key", "tick", "cnt")
