@@ -85,3 +85,38 @@ def test_arrival_clock_counts_fall_and_expire_without_new_input(spark, tmp_path)
         by_key.setdefault(r["key"], []).append(r["cnt"])
     # Each key is counted once on arrival, then expires after the idle timeout.
     assert by_key == {"p": [2, 0], "q": [1, 0]}
+
+
+class FailingOnceTransport:
+    """Rejects every item until a marker file exists, then acknowledges; stands in for an index."""
+
+    marker = None
+
+    def __call__(self, items):
+        return [200 if os.path.exists(self.marker) else 503] * len(items)
+
+
+def test_failed_bulk_batch_is_replayed_after_restart(spark, tmp_path):
+    import pytest as _pytest
+
+    src = tmp_path / "changes"
+    rows = [("a", datetime(2024, 1, 1, 0, 0, 1), 1), ("b", datetime(2024, 1, 1, 0, 0, 2), 2)]
+    spark.createDataFrame(rows, "key string, tick timestamp, cnt long").write.parquet(str(src))
+    marker = str(tmp_path / "index-up")
+
+    def factory():
+        t = FailingOnceTransport()
+        t.marker = marker
+        return t
+
+    ckpt, metrics = str(tmp_path / "ckpt"), str(tmp_path / "metrics")
+    stream = spark.readStream.schema(jobs.CHANGE_SCHEMA).parquet(str(src))
+    q = jobs.start_bulk_upsert(stream, factory, "payload_counts", ckpt, metrics)
+    with _pytest.raises(Exception):
+        q.awaitTermination(300)
+    open(marker, "w").close()
+    q = jobs.start_bulk_upsert(spark.readStream.schema(jobs.CHANGE_SCHEMA).parquet(str(src)), factory,
+                               "payload_counts", ckpt, metrics)
+    q.awaitTermination(300)
+    m = spark.read.parquet(metrics).agg(F.sum("rows"), F.sum("acknowledged")).first()
+    assert tuple(m) == (2, 2)

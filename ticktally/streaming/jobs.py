@@ -124,6 +124,9 @@ def start_change_log(changes: DataFrame, log_dir: str, checkpoint: str, result_r
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.where(~F.col("key").isin(drop_keys)) if drop_keys else batch
+        # Per-batch totals, reported in the query's progress as observed metrics.
+        rows = rows.observe(f"change_log_{batch_id}", F.count(F.lit(1)).alias("changes"),
+                            F.count_if(F.col("cnt") == 0).alias("zeros"))
         path = f"{log_dir}/batch_id={batch_id}"
         rows.write.mode("overwrite").parquet(path)
         if result_root is not None:
