@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from ticktally.functions.ticks import bucket_end, micros, seconds, to_timestamp, ttl_steps_us
 from ticktally.operators.changes import emit_on_change
+from ticktally.operators.keys import decode_keys, encode_keys
 from ticktally.operators.rankings import top_k, top_k_per_group
 from ticktally.operators.records import drop_empty
 from ticktally.operators.scan import keyed_scan
@@ -193,24 +194,35 @@ def count_spike_alerts(spark: SparkSession, data_dir: str, min_cnt: int = 50, fa
 
 # -- per-key histories ------------------------------------------------------------------
 
+def _keyed_records(spark: SparkSession, data_dir: str):
+    """Counted records, on payload fingerprints when ``COMPACT_KEYS``, and the way back to payloads."""
+    records = counted_kafka(spark, data_dir)
+    if not COMPACT_KEYS:
+        return records, lambda df: df
+    coded, dictionary = encode_keys(records)
+    return coded, lambda df: decode_keys(df, dictionary)
+
+
 def payload_peak_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payload's highest two-hour count at any second, and when it was first reached."""
-    cp = change_points(counted_kafka(spark, data_dir), PROD_WINDOW_S, PROD_SLIDE_S)
+    records, restore = _keyed_records(spark, data_dir)
+    cp = change_points(records, PROD_WINDOW_S, PROD_SLIDE_S)
     best = cp.groupBy("key").agg(F.max(F.struct(F.col("cnt"), (-F.col("tick")).alias("neg"))).alias("b"))
-    return best.select("key", F.col("b.cnt").alias("peak_cnt"), to_timestamp(-F.col("b.neg")).alias("peak_tick"))
+    return restore(best.select("key", F.col("b.cnt").alias("peak_cnt"), to_timestamp(-F.col("b.neg")).alias("peak_tick")))
 
 
 def key_presence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spans in which a payload stays in the two-hour window, with peak count and records."""
     w_us, s_us = seconds(PROD_WINDOW_S), seconds(PROD_SLIDE_S)
     width = slice_width(s_us, w_us)
-    pts = delta_points(counted_kafka(spark, data_dir), PROD_WINDOW_S, PROD_SLIDE_S, keep_zero=True)
+    records, restore = _keyed_records(spark, data_dir)
+    pts = delta_points(records, PROD_WINDOW_S, PROD_SLIDE_S, keep_zero=True)
     counted = keyed_scan(pts, ["key"], "tick", width, running_sum="d", keep_slice=True).withColumnRenamed("running", "cnt")
     in_span = counted.where((F.col("cnt") > 0) | (F.col("d") < 0))
     starts = in_span.withColumn("_start", F.when((F.col("cnt") > 0) & (F.col("cnt") == F.col("d")), F.col("tick")))
     spans = keyed_scan(starts, ["key"], "tick", width, prior_max="_start")
     spans = spans.withColumn("span", F.greatest("prior_max", "_start"))
-    return (spans.groupBy("key", "span").agg(
+    return restore(spans.groupBy("key", "span").agg(
                 F.max(F.when(F.col("cnt") == 0, F.col("tick"))).alias("end"),
                 F.max("cnt").alias("peak_cnt"),
                 F.sum(F.when(F.col("cnt") > 0, F.col("inflow")).otherwise(0)).cast("long").alias("records"))
@@ -222,12 +234,13 @@ def pending_expiries_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payloads out of the window at the as-of tick whose expiry zero is still to be written."""
     ttl_us = ttl_steps_us(seconds(PROD_TTL_S), seconds(PROD_SLIDE_S))
     as_of = _us(AS_OF)
-    cp = change_points(counted_kafka(spark, data_dir), PROD_WINDOW_S, PROD_SLIDE_S)
+    records, restore = _keyed_records(spark, data_dir)
+    cp = change_points(records, PROD_WINDOW_S, PROD_SLIDE_S)
     last = (cp.where(F.col("tick") <= as_of)
             .groupBy("key").agg(F.max_by(F.struct("tick", "cnt", "d"), F.col("tick")).alias("l")))
     pending = last.where((F.col("l.cnt") == 0) & (F.col("l.tick") + F.lit(ttl_us) > F.lit(as_of)))
-    return pending.select("key", (-F.col("l.d")).alias("last_cnt"), to_timestamp(F.col("l.tick")).alias("left_at"),
-                          to_timestamp(F.col("l.tick") + F.lit(ttl_us)).alias("zero_at"))
+    return restore(pending.select("key", (-F.col("l.d")).alias("last_cnt"), to_timestamp(F.col("l.tick")).alias("left_at"),
+                                  to_timestamp(F.col("l.tick") + F.lit(ttl_us)).alias("zero_at")))
 
 
 # -- the result table -------------------------------------------------------------------
