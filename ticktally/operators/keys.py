@@ -26,8 +26,10 @@ def encode_keys(records: DataFrame, key: str = "key") -> tuple[DataFrame, DataFr
     """Replace ``key`` by its fingerprint; return the coded records and the key dictionary."""
     cols = records.columns
     coded = records.select(*cols, fingerprint(F.col(key)).alias("_fp"))
-    dictionary = (coded.groupBy("_fp").agg(F.min(key).alias("_lo"), F.max(key).alias("_hi"))
-                  .select("_fp", F.when(F.col("_lo") == F.col("_hi"), F.col("_lo"))
+    # collect_set runs as a hash-based object aggregate and deduplicates
+    # map-side, so a hot payload adds one set entry per task, not per record.
+    dictionary = (coded.groupBy("_fp").agg(F.collect_set(key).alias("_keys"))
+                  .select("_fp", F.when(F.size("_keys") == 1, F.element_at("_keys", 1))
                           .otherwise(F.raise_error(F.lit("two payloads share a key fingerprint"))).alias("_key")))
     return coded.select(*[F.col("_fp").alias(key) if c == key else F.col(c) for c in cols]), dictionary
 
