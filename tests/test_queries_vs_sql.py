@@ -1,4 +1,4 @@
-"""Every query with a reference SQL statement returns exactly its rows at sf0.01."""
+"""Every query with expected-result SQL returns exactly its rows, at sf0.01 and on odd rows."""
 
 import os
 

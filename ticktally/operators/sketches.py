@@ -98,7 +98,7 @@ def approx_top_k(keys: DataFrame, k_top: int, eps: float, key: str = "key") -> D
     """
     from ticktally.operators.rankings import top_k
 
-    counters = max(1, -(-int(round(1 / eps)) // 1) - 1)
+    counters = max(1, int(round(1 / eps)) - 1)
     work_root(keys.sparkSession)
     summary = misra_gries(keys, counters, key).checkpoint()
     stats = summary.agg(F.sum("dropped").alias("d"),

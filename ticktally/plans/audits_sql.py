@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the delivery audits."""
+"""Expected-result SQL (DuckDB) for the delivery audits."""
 
 REDELIVERY_REPORT_SQL = """
 WITH per AS (SELECT topic, "partition", "offset", count(*) AS copies FROM kafka_records GROUP BY ALL)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the counting queries, computed by brute force.
+"""Expected-result SQL (DuckDB) for the counting queries, computed by brute force.
 
 Each query reads views named like the tables.  Window counts list every
 tick of each record, or count records in the window at candidate ticks,

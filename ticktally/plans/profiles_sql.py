@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the profile queries."""
+"""Expected-result SQL (DuckDB) for the profile queries."""
 
 PROFILE_RESOLUTION_SQL = """
 WITH p AS (

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the record reports and the record-level queries."""
+"""Expected-result SQL (DuckDB) for the record reports and the record-level queries."""
 
 from ticktally.plans.counting_sql import COUNTED_RECORDS_CTE
 

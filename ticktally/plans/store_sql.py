@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the update stream, result store and bulk item queries."""
+"""Expected-result SQL (DuckDB) for the update stream, result store and bulk item queries."""
 
 _UPDATES = "u AS (SELECT DISTINCT id, cnt, tick FROM doc_updates WHERE id <> '')"
 
