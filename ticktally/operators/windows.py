@@ -130,12 +130,15 @@ def sliding_count(records: DataFrame, window_s: float, slide_s: float, key: str
     Windows that are not yet full are emitted too; with ``slide_s == window_s``
     these are tumbling counts.  ``plan`` is ``"expand"``, ``"delta"`` or
     ``"auto"`` (expand up to ``EXPAND_LIMIT`` ticks per record).  With
-    ``compact_keys`` the delta plan runs on key fingerprints and restores the
-    payloads before the ticks are listed.
+    ``compact_keys`` both plans run on key fingerprints; the delta plan
+    restores the payloads before the ticks are listed, the expand plan at the end.
     """
     if plan == "auto":
         plan = "expand" if -(-seconds(window_s) // seconds(slide_s)) <= EXPAND_LIMIT else "delta"
-    if plan == "expand":
+    if plan == "expand" and compact_keys:
+        coded, dictionary = encode_keys(records.select(F.col(key).alias("key"), F.col(ts).alias("ts")), "key")
+        out = decode_keys(_expanded_counts(coded, window_s, slide_s, "key", "ts"), dictionary, "key")
+    elif plan == "expand":
         out = _expanded_counts(records, window_s, slide_s, key, ts)
     else:
         out = _delta_counts(records, window_s, slide_s, key, ts, compact_keys)

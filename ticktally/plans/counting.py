@@ -96,7 +96,8 @@ def emit_on_change_immediate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every move of each payload's ten-minute count, zeros included."""
-    return incremental(counted_kafka(spark, data_dir), 600, 1)
+    records, restore = _keyed_records(spark, data_dir)
+    return restore(incremental(records, 600, 1))
 
 
 def feed_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +126,7 @@ def sliding_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliding_count_long_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payload's two-hour count every ten minutes, where positive."""
-    return sliding(counted_kafka(spark, data_dir), PROD_WINDOW_S, 600)
+    return sliding(counted_kafka(spark, data_dir), PROD_WINDOW_S, 600, compact_keys=COMPACT_KEYS)
 
 
 def approx_sliding_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +151,9 @@ def active_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_key_count_per_tick(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ten-minute tick: live payloads and the records they hold."""
-    counts = sliding_count_long_window(spark, data_dir)
+    # Only counts per tick are reported, so the payloads never need restoring.
+    records, _ = _keyed_records(spark, data_dir)
+    counts = sliding(records, PROD_WINDOW_S, 600)
     return counts.groupBy("tick").agg(F.count(F.lit(1)).alias("active_keys"),
                                       F.sum("cnt").cast("long").alias("records"))
 
