@@ -3,7 +3,10 @@
 from datetime import datetime, timezone
 
 import pandas as pd
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from tests.test_change_log_simulation import simulate
 from ticktally.streaming.detector import CLOCK_OFFSET_US, NONE, detector, update_detector
 
 BASE_US = int(datetime(2024, 1, 1, tzinfo=timezone.utc).timestamp()) * 1_000_000
@@ -95,3 +98,34 @@ def _run_update(fn, state, pdf):
     out = list(fn(("k",), iter([pdf]), state))
     rows = pd.concat(out)
     return [((t - BASE_US) // S, c) for t, c in zip(rows["tick"], rows["cnt"])]
+
+
+def _stream_run(times, w, s, ttl, cuts):
+    """Feed sorted record times in micro-batches; advance the watermark and fire timeouts like Spark."""
+    fn = detector(int(w * S), int(s * S), int(ttl * S))
+    state, out = FakeState(), []
+    batches = [times[a:b] for a, b in zip([0] + cuts, cuts + [len(times)]) if b > a]
+    max_event = None
+    for batch in batches:
+        out += _run(fn, state, [_records(batch)])
+        max_event = max(batch) if max_event is None else max(max_event, max(batch))
+        _advance(state, max_event)
+        while state.exists and state.timeout_ms is not None and state.timeout_ms < state.watermark_ms:
+            out += _run(fn, state, [])
+    _advance(state, 10_000)
+    while state.exists:
+        out += _run(fn, state, [])
+    return out
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.floats(min_value=0, max_value=40, allow_nan=False).map(lambda x: round(x, 2)), min_size=1, max_size=15),
+       st.sampled_from([(3, 1, 6), (4, 2, 9), (2, 3, 4), (5, 2, 10), (6, 1, 0.5)]),
+       st.lists(st.integers(min_value=1, max_value=14), max_size=4))
+def test_stream_state_equals_simulation_for_any_time_ordered_split(times, params, cuts):
+    w, s, ttl = params
+    times = sorted(times)
+    cuts = sorted({c for c in cuts if c < len(times)})
+    got = [(t, c) for t, c in _stream_run(times, w, s, ttl, cuts)]
+    want = [(int(t), c) for t, c in simulate(times, w, s, ttl, "idle")]
+    assert got == want
