@@ -30,6 +30,7 @@ CASES = [
     (counting.pending_expiries_as_of, counting_sql.PENDING_EXPIRIES_AS_OF_SQL, ()),
     (counting.result_table_as_of, counting_sql.RESULT_TABLE_AS_OF_SQL, ()),
     (counting.store_reconciliation, counting_sql.STORE_RECONCILIATION_SQL, ()),
+    (counting.state_keys_per_minute, counting_sql.STATE_KEYS_PER_MINUTE_SQL, ()),
     (reports.batch_ticks, reports_sql.BATCH_TICKS_SQL, ()),
     (reports.batch_sizes, reports_sql.BATCH_SIZES_SQL, ()),
     (reports.console_preview, reports_sql.CONSOLE_PREVIEW_SQL, ()),

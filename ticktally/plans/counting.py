@@ -271,3 +271,28 @@ def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
               .otherwise("different"))
     same = F.col("stored_cnt").isNotNull() & F.col("expected_cnt").isNotNull() & (F.col("stored_cnt") == F.col("expected_cnt"))
     return j.where(~same).select("id", "stored_cnt", "expected_cnt", status.alias("status"))
+
+
+# -- sizing the streaming state ---------------------------------------------------------
+
+def state_keys_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payloads the production change detector holds in its state, at the end of every minute with events.
+
+    A payload is held from its first emitted count after being absent until
+    its expiry zero.  Per minute: ``started`` spans, ``ended`` spans (zeros
+    written) and ``held`` = spans started minus spans ended before the
+    minute's end.  The payloads themselves are never needed, so the change
+    log runs on fingerprints, and the running total is a sliced scan over a
+    constant key, so no single task sees all minutes.
+    """
+    records, _ = _keyed_records(spark, data_dir)
+    log = emit_on_change(records, PROD_WINDOW_S, PROD_SLIDE_S, PROD_TTL_S).withColumn("t", micros("tick"))
+    width = slice_width(seconds(PROD_SLIDE_S), seconds(PROD_TTL_S))
+    ordered = keyed_scan(log, ["key"], "t", width, carry=["cnt"])
+    starts = (F.col("cnt") > 0) & (F.col("prev").isNull() | (F.col("prev.cnt") == 0))
+    minute = bucket_end(F.col("t"), seconds(60))
+    per_minute = (ordered.groupBy(minute.alias("m"))
+                  .agg(F.count_if(starts).alias("started"), F.count_if(F.col("cnt") == 0).alias("ended"))
+                  .withColumn("_all", F.lit(0)).withColumn("net", F.col("started") - F.col("ended")))
+    held = keyed_scan(per_minute, ["_all"], "m", slice_width(seconds(60)), running_sum="net")
+    return held.select(to_timestamp(F.col("m")).alias("minute"), "started", "ended", F.col("running").alias("held"))

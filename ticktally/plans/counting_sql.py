@@ -203,3 +203,19 @@ SELECT coalesce(d.id, l.id) AS id, d.cnt AS stored_cnt, l.cnt AS expected_cnt,
 FROM result_docs d FULL OUTER JOIN latest l ON d.id = l.id
 WHERE NOT (d.cnt IS NOT NULL AND l.cnt IS NOT NULL AND d.cnt = l.cnt)
 """
+
+STATE_KEYS_PER_MINUTE_SQL = f"""
+WITH changes AS ({WINDOW_COUNT_JOB_SQL}),
+marked AS (
+  SELECT key, tick, cnt, lag(cnt) OVER (PARTITION BY key ORDER BY tick) AS prev FROM changes
+),
+per_minute AS (
+  SELECT (floor(epoch_us(tick) / 60000000)::BIGINT + 1) * 60000000 AS m,
+         count(*) FILTER (WHERE cnt > 0 AND (prev IS NULL OR prev = 0))::BIGINT AS started,
+         count(*) FILTER (WHERE cnt = 0)::BIGINT AS ended
+  FROM marked GROUP BY ALL
+)
+SELECT make_timestamp(m) AS minute, started, ended,
+       sum(started - ended) OVER (ORDER BY m ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS held
+FROM per_minute
+"""
