@@ -44,18 +44,23 @@ def topic_list(setting: str | Iterable[str]) -> list[str]:
 
 
 def subscribe(spark: SparkSession, bootstrap_servers: str, topics: str,
-              consumer_group: str, starting_offsets: str = "latest") -> DataFrame:
+              consumer_group: str, starting_offsets: str = "latest",
+              max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to a comma-separated topic list under one consumer group.
 
     Needs Spark's Kafka connector on the classpath; returns the raw
     ``KAFKA_SCHEMA`` stream to be passed to :func:`decode_records`.
+    ``max_offsets_per_trigger`` caps a micro-batch, which also caps how many
+    rows of one hot payload reach a single task of the keyed state.
     """
-    return (spark.readStream.format("kafka")
-            .option("kafka.bootstrap.servers", bootstrap_servers)
-            .option("subscribe", ",".join(topic_list(topics)))
-            .option("kafka.group.id", consumer_group)
-            .option("startingOffsets", starting_offsets)
-            .load())
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("subscribe", ",".join(topic_list(topics)))
+              .option("kafka.group.id", consumer_group)
+              .option("startingOffsets", starting_offsets))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(int(max_offsets_per_trigger)))
+    return reader.load()
 
 
 def decode_records(raw: DataFrame) -> DataFrame:
