@@ -120,3 +120,26 @@ def test_failed_bulk_batch_is_replayed_after_restart(spark, tmp_path):
     q.awaitTermination(300)
     m = spark.read.parquet(metrics).agg(F.sum("rows"), F.sum("acknowledged")).first()
     assert tuple(m) == (2, 2)
+
+
+def test_subscribe_needs_the_kafka_connector(spark):
+    import pytest as _pytest
+
+    from ticktally.sources.kafka import subscribe
+    # The connector jar is not on this classpath; the lookup fails before any connection.
+    with _pytest.raises(Exception, match="(?i)kafka"):
+        subscribe(spark, "broker.invalid:9092", "track-web, track-app,,track-web", "wc-test")
+
+
+def test_text_lines_keep_empty_and_blank_lines_and_drop_crlf(spark, tmp_path):
+    from ticktally.sources.lines import line_records, read_lines
+    path = tmp_path / "feed"
+    path.mkdir()
+    (path / "part.txt").write_bytes('{"openid":""}\r\n\r\n \r\n{"openid":"opendid-3"}\r\n'.encode())
+    batch = line_records(read_lines(spark, str(path)).withColumn("arrival_ts", F.current_timestamp()), line_id=None)
+    assert [r["payload"] for r in batch.collect()] == ['{"openid":""}', "", " ", '{"openid":"opendid-3"}']
+    stream = read_lines(spark, str(path), streaming=True)
+    q = stream.writeStream.format("memory").queryName("feed_lines_raw").trigger(availableNow=True).start()
+    q.awaitTermination(120)
+    assert sorted(r["value"] for r in spark.sql("SELECT * FROM feed_lines_raw").collect()) == sorted(
+        ['{"openid":""}', "", " ", '{"openid":"opendid-3"}'])
