@@ -101,9 +101,9 @@ def test_batch_plans_stay_in_the_jvm(spark, sf001, fn):
 def test_delta_plan_has_no_expand_and_never_windows_a_whole_key(spark, sf001):
     plan = counting.window_count_changes(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "Expand" not in plan
-    for spec in re.findall(r"windowspecdefinition\(([^)]*)\)", plan):
-        first = spec.split(",")[0]
-        assert "_slice" in spec or "key" not in first or "_slice" in first
+    specs = re.findall(r"windowspecdefinition\(([^)]*)\)", plan)
+    # Every window is partitioned by (key, slice), or runs over one key's slice summaries.
+    assert specs and all("_slice" in spec for spec in specs)
 
 
 def test_window_at_pushes_the_time_filter_to_the_scan(spark, sf001):

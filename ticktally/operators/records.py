@@ -27,8 +27,3 @@ def drop_empty(records: DataFrame, col: str = "payload") -> DataFrame:
 def counted_records(records: DataFrame, key: str = "payload", ts: str = "ts") -> DataFrame:
     """The rows the counting job sees: ``key, ts`` for every non-empty payload."""
     return drop_empty(records, key).select(F.col(key).alias("key"), F.col(ts).alias("ts"))
-
-
-def apply_transform(records: DataFrame, fn) -> DataFrame:
-    """Run a user's ``DataFrame -> DataFrame`` function (batch or streaming input)."""
-    return records.transform(fn)
