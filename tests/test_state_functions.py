@@ -1,5 +1,6 @@
 """The streaming state functions, driven directly with a stand-in for Spark's GroupState."""
 
+import math
 from datetime import datetime, timezone
 
 import pandas as pd
@@ -129,3 +130,37 @@ def test_stream_state_equals_simulation_for_any_time_ordered_split(times, params
     got = [(t, c) for t, c in _stream_run(times, w, s, ttl, cuts)]
     want = [(int(t), c) for t, c in simulate(times, w, s, ttl, "idle")]
     assert got == want
+
+
+def every_tick_simulation(times, w, s):
+    first = (math.floor(min(times) / s) + 1) * s
+    last = (math.floor((max(times) + w) / s) + 1) * s
+    out, t = [], first
+    while t <= last:
+        c = sum(1 for x in times if t - w <= x < t)
+        if c:
+            out.append((t, c))
+        t += s
+    return out
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.floats(min_value=0, max_value=40, allow_nan=False).map(lambda x: round(x, 2)), min_size=1, max_size=15),
+       st.sampled_from([(3, 1), (4, 2), (2, 3), (5, 2), (60, 1)]),
+       st.lists(st.integers(min_value=1, max_value=14), max_size=4))
+def test_every_tick_stream_state_equals_simulation(times, params, cuts):
+    w, s = params
+    times = sorted(times)
+    cuts = sorted({c for c in cuts if c < len(times)})
+    fn = detector(int(w * S), int(s * S), int(2 * w * S), every_tick=True)
+    state, out = FakeState(), []
+    batches = [times[a:b] for a, b in zip([0] + cuts, cuts + [len(times)]) if b > a]
+    for batch in batches:
+        out += _run(fn, state, [_records(batch)])
+        _advance(state, max(batch))
+        while state.exists and state.timeout_ms is not None and state.timeout_ms < state.watermark_ms:
+            out += _run(fn, state, [])
+    _advance(state, 10_000)
+    while state.exists:
+        out += _run(fn, state, [])
+    assert sorted(out) == every_tick_simulation(times, w, s)

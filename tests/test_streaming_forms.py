@@ -143,3 +143,21 @@ def test_text_lines_keep_empty_and_blank_lines_and_drop_crlf(spark, tmp_path):
     q.awaitTermination(120)
     assert sorted(r["value"] for r in spark.sql("SELECT * FROM feed_lines_raw").collect()) == sorted(
         ['{"openid":""}', "", " ", '{"openid":"opendid-3"}'])
+
+
+def test_every_tick_stream_equals_batch_sliding_count(spark, sf0001, tmp_path):
+    from ticktally.operators.records import drop_empty
+    from ticktally.operators.windows import sliding_count
+    src = _stream_dir(tmp_path, "kafka_records")
+    # A made-up record far in the future, only to move the watermark past every real tick.
+    flush = [(None, b"\x00flush", "flush", 0, 0, datetime(2100, 1, 1, tzinfo=timezone.utc), 0)]
+    spark.createDataFrame(flush, KAFKA_SCHEMA).write.parquet(src + "/flush")
+    raw = spark.readStream.schema(KAFKA_SCHEMA).option("recursiveFileLookup", "true").parquet(src)
+    recs = jobs.dedupe_records(decode_records(raw), ["topic", "partition", "offset"], 600)
+    keyed = drop_empty(recs).select(F.col("payload").alias("key"), "ts", "event_time")
+    counts = jobs.change_log_stream(jobs.detector_input(keyed), 60, 1, 120, 600, every_tick=True)
+    q = counts.writeStream.format("memory").queryName("every_tick_counts").trigger(availableNow=True).start()
+    q.awaitTermination(300)
+    got = Counter(tuple(r) for r in spark.sql("SELECT * FROM every_tick_counts WHERE key <> '\\u0000flush'").collect())
+    want = Counter(tuple(r) for r in sliding_count(counted_kafka(spark, sf0001), 60, 1).collect())
+    assert got == want

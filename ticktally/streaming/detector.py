@@ -43,6 +43,7 @@ STATE_SCHEMA = T.StructType([
     T.StructField("cnt", T.LongType()),
     T.StructField("last", T.LongType()),
     T.StructField("zero_at", T.LongType()),
+    T.StructField("pos", T.LongType()),
 ])
 
 
@@ -51,9 +52,14 @@ def event_time(ts_us: Column) -> Column:
     return F.timestamp_micros(ts_us + F.lit(CLOCK_OFFSET_US))
 
 
-def detector(window_us: int, slide_us: int, ttl_us: int, clock: str = "event"):
+def detector(window_us: int, slide_us: int, ttl_us: int, clock: str = "event", every_tick: bool = False):
     """The state function for ``applyInPandasWithState`` (output mode ``append``).
 
+    By default it emits the change log.  With ``every_tick`` it emits the
+    sliding count at every final tick where it is positive instead: the
+    count is carried from one change point to the next and the ticks
+    between are listed with numpy, so no record is copied W / S times.
+
     ``clock="event"`` finalises ticks by the watermark and needs
     ``EventTimeTimeout``.  ``clock="arrival"`` takes record times as their
     arrival (the micro-batch time) and finalises ticks by the processing
@@ -70,10 +76,10 @@ def detector(window_us: int, slide_us: int, ttl_us: int, clock: str = "event"):
     def fn(key, pdfs, state):
         (k,) = key
         if state.exists:
-            ticks, ds, cnt, last, zero_at = state.get
+            ticks, ds, cnt, last, zero_at, pos = state.get
             ticks, ds = list(ticks), list(ds)
         else:
-            ticks, ds, cnt, last, zero_at = [], [], 0, NONE, NONE
+            ticks, ds, cnt, last, zero_at, pos = [], [], 0, NONE, NONE, NONE
         new_t, new_d = [np.asarray(ticks, dtype=np.int64)], [np.asarray(ds, dtype=np.int64)]
         for pdf in pdfs:
             rec = pdf[pdf["kind"] == 0]["t"].to_numpy(dtype=np.int64)
@@ -96,7 +102,24 @@ def detector(window_us: int, slide_us: int, ttl_us: int, clock: str = "event"):
             wm = state.getCurrentProcessingTimeMs() * 1000
         out_t, out_c = [], []
         due = uniq <= wm
-        for tick, d in zip(uniq[due].tolist(), net[due].tolist()):
+        if every_tick:
+            runs_t, runs_c = [], []
+            for tick, d in zip(uniq[due].tolist(), net[due].tolist()):
+                if d == 0:
+                    continue
+                if cnt > 0 and pos != NONE and pos < tick:
+                    runs_t.append(np.arange(pos, tick, slide_us, dtype=np.int64))
+                    runs_c.append(np.full(len(runs_t[-1]), cnt, dtype=np.int64))
+                cnt += d
+                pos = tick
+            end = wm - np.mod(wm, slide_us)
+            if cnt > 0 and pos != NONE and pos <= end:
+                runs_t.append(np.arange(pos, end + slide_us, slide_us, dtype=np.int64))
+                runs_c.append(np.full(len(runs_t[-1]), cnt, dtype=np.int64))
+                pos = end + slide_us
+            if runs_t:
+                out_t, out_c = np.concatenate(runs_t).tolist(), np.concatenate(runs_c).tolist()
+        for tick, d in zip([] if every_tick else uniq[due].tolist(), [] if every_tick else net[due].tolist()):
             if d == 0:
                 continue
             if zero_at != NONE and tick > zero_at + ttl_steps:
@@ -112,7 +135,7 @@ def detector(window_us: int, slide_us: int, ttl_us: int, clock: str = "event"):
                 out_t.append(tick)
                 out_c.append(cnt)
                 last = cnt
-        if zero_at != NONE and zero_at + ttl_steps <= wm:
+        if not every_tick and zero_at != NONE and zero_at + ttl_steps <= wm:
             out_t.append(zero_at + ttl_steps)
             out_c.append(0)
             last, zero_at = 0, NONE
@@ -122,7 +145,7 @@ def detector(window_us: int, slide_us: int, ttl_us: int, clock: str = "event"):
         if len(left_t) == 0 and cnt == 0 and zero_at == NONE:
             state.remove()
         else:
-            state.update((left_t.tolist(), left_d.tolist(), int(cnt), int(last), int(zero_at)))
+            state.update((left_t.tolist(), left_d.tolist(), int(cnt), int(last), int(zero_at), int(pos)))
             nxt = [int(left_t.min())] if len(left_t) else []
             if zero_at != NONE:
                 nxt.append(zero_at + ttl_steps)

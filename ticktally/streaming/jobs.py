@@ -50,16 +50,19 @@ def detector_input(records: DataFrame, key: str = "key", ts: str = "ts") -> Data
 
 
 def change_log_stream(inputs: DataFrame, window_s: float, slide_s: float, ttl_s: float,
-                      lateness_s: float = 0, clock: str = "event") -> DataFrame:
+                      lateness_s: float = 0, clock: str = "event", every_tick: bool = False) -> DataFrame:
     """The change log of a stream of detector rows: ``key, tick, cnt``, appended once ticks are final.
 
     With the event clock, rows later than ``lateness_s`` behind the newest
     event time are dropped (and counted in the query's
     ``numRowsDroppedByWatermark``).  With the arrival clock the input's
     ``t`` must be the arrival time (see :func:`arrival_records`) and no row
-    is ever late.
+    is ever late.  With ``every_tick`` the output is the sliding count at
+    every positive tick rather than the change log; unlike Spark's
+    ``window()`` it does not copy records W / S times, so it suits long
+    windows with short slides.
     """
-    fn = detector(seconds(window_s), seconds(slide_s), seconds(ttl_s), clock)
+    fn = detector(seconds(window_s), seconds(slide_s), seconds(ttl_s), clock, every_tick)
     if clock == "event" and not _has_watermark(inputs):
         inputs = inputs.withWatermark("event_time", f"{int(lateness_s)} seconds")
     timeout = "EventTimeTimeout" if clock == "event" else "ProcessingTimeTimeout"
