@@ -90,13 +90,24 @@ def test_update_detector_matches_the_batch_rules():
     fn = update_detector(10 * S)
     state = FakeState()
     rows = pd.DataFrame({"id": "k", "t": [_at(x) for x in (0, 2, 2, 10, 30)], "n": [4, 4, 4, 0, 4]})
+    got = _run_update(fn, state, [rows])
     _advance(state, 100)
-    got = _run_update(fn, state, rows)
+    got += _run_update(fn, state, [])
     assert got == [(0, 4), (30, 4), (40, 0)]
 
 
-def _run_update(fn, state, pdf):
-    out = list(fn(("k",), iter([pdf]), state))
+def test_update_detector_ignores_inputs_behind_the_watermark():
+    fn = update_detector(10 * S)
+    state = FakeState()
+    _advance(state, 50)
+    late = pd.DataFrame({"id": "k", "t": [_at(5)], "n": [3]})
+    assert _run_update(fn, state, [late]) == [] and not state.exists
+
+
+def _run_update(fn, state, pdfs):
+    out = list(fn(("k",), iter(pdfs), state))
+    if not out:
+        return []
     rows = pd.concat(out)
     return [((t - BASE_US) // S, c) for t, c in zip(rows["tick"], rows["cnt"])]
 

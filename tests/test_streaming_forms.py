@@ -161,3 +161,21 @@ def test_every_tick_stream_equals_batch_sliding_count(spark, sf0001, tmp_path):
     got = Counter(tuple(r) for r in spark.sql("SELECT * FROM every_tick_counts WHERE key <> '\\u0000flush'").collect())
     want = Counter(tuple(r) for r in sliding_count(counted_kafka(spark, sf0001), 60, 1).collect())
     assert got == want
+
+
+def test_records_behind_the_watermark_are_ignored(spark, tmp_path):
+    src = tmp_path / "late"
+    src.mkdir()
+    on_time = [("k", datetime(2024, 1, 1, 12, 0, s)) for s in range(5)]
+    late = [("k", datetime(2024, 1, 1, 9, 0, 0))]  # three hours behind, delivered in a later batch
+    flush = [("k", datetime(2100, 1, 1))]  # far future, only to finalise every earlier tick
+    for rows in (on_time, late, flush):
+        spark.createDataFrame(rows, "key string, ts timestamp").coalesce(1).write.mode("append").parquet(str(src))
+    stream = spark.readStream.schema("key string, ts timestamp").option("maxFilesPerTrigger", 1).parquet(str(src))
+    changes = jobs.change_log_stream(jobs.detector_input(stream), 60, 1, 120, lateness_s=600)
+    q = changes.writeStream.format("memory").queryName("late_check").trigger(availableNow=True).start()
+    q.awaitTermination(300)
+    ticks = sorted((r["tick"], r["cnt"]) for r in spark.sql("SELECT * FROM late_check").collect()
+                   if r["tick"].year < 2100)
+    # Only the on-time records count: 1..5 over 12:00:01-12:00:05, out of the window a minute later.
+    assert ticks[0] == (datetime(2024, 1, 1, 12, 0, 1), 1) and all(t.hour == 12 for t, _ in ticks)

@@ -80,9 +80,18 @@ def detector(window_us: int, slide_us: int, ttl_us: int, clock: str = "event", e
             ticks, ds = list(ticks), list(ds)
         else:
             ticks, ds, cnt, last, zero_at, pos = [], [], 0, NONE, NONE, NONE
+        if clock == "event":
+            wm = state.getCurrentWatermarkMs() * 1000 - CLOCK_OFFSET_US
+        else:
+            wm = state.getCurrentProcessingTimeMs() * 1000
         new_t, new_d = [np.asarray(ticks, dtype=np.int64)], [np.asarray(ds, dtype=np.int64)]
         for pdf in pdfs:
             rec = pdf[pdf["kind"] == 0]["t"].to_numpy(dtype=np.int64)
+            if clock == "event":
+                # A record behind the watermark is late: every tick it would
+                # change may already be emitted, so it is ignored, as Spark's
+                # own stateful operators treat rows behind the watermark.
+                rec = rec[rec >= wm]
             if len(rec):
                 new_t += [floor_to(rec, slide_us) + slide_us, floor_to(rec + window_us, slide_us) + slide_us]
                 new_d += [np.ones(len(rec), np.int64), -np.ones(len(rec), np.int64)]
@@ -96,10 +105,6 @@ def detector(window_us: int, slide_us: int, ttl_us: int, clock: str = "event", e
         uniq, inv = np.unique(all_t, return_inverse=True)
         net = np.bincount(inv, weights=all_d, minlength=len(uniq)).astype(np.int64) if len(uniq) else np.zeros(0, np.int64)
 
-        if clock == "event":
-            wm = state.getCurrentWatermarkMs() * 1000 - CLOCK_OFFSET_US
-        else:
-            wm = state.getCurrentProcessingTimeMs() * 1000
         out_t, out_c = [], []
         due = uniq <= wm
         if every_tick:
@@ -175,7 +180,7 @@ def update_detector(ttl_us: int):
     Inputs are processed in tick order once the watermark reaches them; a
     zero clears the id, an equal count is silent, and an id holding a count
     with no input for more than the TTL emits ``(last_input + TTL, 0)``.
-    Repeated inputs at one tick count once.
+    Repeated inputs at one tick count once; inputs behind the watermark are late and ignored.
     """
 
     def fn(key, pdfs, state):
@@ -184,14 +189,15 @@ def update_detector(ttl_us: int):
             ticks, ns, last_t, held = state.get
         else:
             ticks, ns, last_t, held = [], [], NONE, NONE
+        wm = state.getCurrentWatermarkMs() * 1000 - CLOCK_OFFSET_US
         all_t, all_n = [np.asarray(ticks, np.int64)], [np.asarray(ns, np.int64)]
         for pdf in pdfs:
-            all_t.append(pdf["t"].to_numpy(dtype=np.int64))
-            all_n.append(pdf["n"].to_numpy(dtype=np.int64))
+            on_time = pdf["t"].to_numpy(dtype=np.int64) >= wm
+            all_t.append(pdf["t"].to_numpy(dtype=np.int64)[on_time])
+            all_n.append(pdf["n"].to_numpy(dtype=np.int64)[on_time])
         t_arr, n_arr = np.concatenate(all_t), np.concatenate(all_n)
         uniq, first = np.unique(t_arr, return_index=True)
         vals = n_arr[first]
-        wm = state.getCurrentWatermarkMs() * 1000 - CLOCK_OFFSET_US
         out_t, out_c = [], []
         due = uniq <= wm
         for t, n in zip(uniq[due].tolist(), vals[due].tolist()):

@@ -53,9 +53,10 @@ def change_log_stream(inputs: DataFrame, window_s: float, slide_s: float, ttl_s:
                       lateness_s: float = 0, clock: str = "event", every_tick: bool = False) -> DataFrame:
     """The change log of a stream of detector rows: ``key, tick, cnt``, appended once ticks are final.
 
-    With the event clock, rows later than ``lateness_s`` behind the newest
-    event time are dropped (and counted in the query's
-    ``numRowsDroppedByWatermark``).  With the arrival clock the input's
+    With the event clock, records more than ``lateness_s`` behind the newest
+    event time (behind the watermark) are late and ignored, so rows already
+    emitted never change; ``late_record_report`` finds such records in the
+    landed data.  With the arrival clock the input's
     ``t`` must be the arrival time (see :func:`arrival_records`) and no row
     is ever late.  With ``every_tick`` the output is the sliding count at
     every positive tick rather than the change log; unlike Spark's
