@@ -130,3 +130,13 @@ def test_empty_records_still_move_the_lateness_watermark(spark):
     out = on_time_topic_counts(spark.createDataFrame(rows, KAFKA_SCHEMA), 600, 300).collect()
     # The empty record at 00:30 makes the one at 00:01 late.
     assert sorted((r["window_end"].minute, r["records"], r["late_dropped"]) for r in out) == [(5, 1, 1)]
+
+
+def test_state_size_never_negative_and_ends_empty(spark, sf001):
+    rows = sorted(counting.state_keys_per_minute(spark, sf001).collect(), key=lambda r: r["minute"])
+    held = 0
+    for r in rows:
+        held += r["started"] - r["ended"]
+        assert r["held"] == held >= 0
+    # Every key ends on an expiry zero, so nothing is held after the last minute with events.
+    assert rows and rows[-1]["held"] == 0
