@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticktally.llm import context_tree, jaccard_join
+from ticktally.llm import context_tree, jaccard_join, language_crf, mixing, packing
 from ticktally.sources.tables import read_table
 
 
@@ -21,3 +23,25 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its class of near copies: Jaccard similarity 0.8 or more over 5-word shingles."""
     return jaccard_join.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
+    """Every document's tokens placed in sequences of at most 2,048.
+
+    ``rank_file`` is a byte-level BPE's rank file; by default the one in ``TOKENIZER_DIR``.
+    """
+    rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return packing.pack_documents(read_table(spark, data_dir, "documents"), rank_file)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the training mix takes each document: sources weigh 3, 1, 2 in turn and share 150% of all words."""
+    return mixing.mix_sources(read_table(spark, data_dir, "documents")).drop("copies")
+
+
+def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learned from the labelled three quarters of the corpus."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(_id_hash("doc_id") % 4 == 2, F.lit(False))
+    field = language_crf.fit(docs, ~held_out)
+    return language_crf.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), field).drop("text")
