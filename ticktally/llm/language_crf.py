@@ -120,7 +120,7 @@ class Field:
         return out, pairs
 
 
-def _spliced(number: np.ndarray, lengths: np.ndarray, labels: np.ndarray, rng: np.random.Generator, words: int = 600_000) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _spliced(number: np.ndarray, lengths: np.ndarray, labels: np.ndarray, rng: np.random.Generator, words: int = 300_000) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sequences of one to three runs of whole words from different texts, with each word's label."""
     starts = np.cumsum(lengths) - lengths
     used = np.flatnonzero(lengths)
@@ -137,7 +137,7 @@ def _spliced(number: np.ndarray, lengths: np.ndarray, labels: np.ndarray, rng: n
     return number[places], np.array(sizes), np.repeat(labels, lengths)[places]
 
 
-def train(texts: list[str], labels: list[str], passes: int = 25, seed: int = 7) -> Field | None:
+def train(texts: list[str], labels: list[str], passes: int = 20, seed: int = 7) -> Field | None:
     """Fit the field by gradient steps of its log likelihood; None without any labelled word."""
     words = Words(texts)
     languages = sorted(set(labels))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticktally.llm import context_tree, jaccard_join, language_crf, mixing, packing
+from ticktally.llm import context_tree, jaccard_join, language_crf, mixing, multi_index, packing, voronoi_search
 from ticktally.sources.tables import read_table
 
 
@@ -45,3 +45,13 @@ def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(_id_hash("doc_id") % 4 == 2, F.lit(False))
     field = language_crf.fit(docs, ~held_out)
     return language_crf.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), field).drop("text")
+
+
+def vector_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector with its number of near duplicates (cosine 0.9 or more) and its class."""
+    return multi_index.near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def vector_top_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches by integer inner product for every hundredth vector."""
+    return voronoi_search.top_matches(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
