@@ -48,6 +48,12 @@ class Words:
         self.plain = letters[end] == letters[begin]
         self._data, self._begin, self._size = array, begin, end - begin
 
+    def marks(self) -> np.ndarray:
+        """Each distinct word's symbols and digits, in any order, as one number (0: only letters)."""
+        codes = np.where(_IS_LETTER, np.uint64(0), mix(np.arange(1, 257, dtype=np.uint64)))
+        sums = np.concatenate(([np.uint64(0)], np.cumsum(codes[self._data], dtype=np.uint64)))
+        return sums[self._begin + self._size] - sums[self._begin]
+
     def features(self) -> tuple[np.ndarray, np.ndarray]:
         """Hashed feature numbers of all distinct words in a row, and how many each word has."""
         sizes = [np.maximum(self._size + 3 - order, 0) for order in ORDERS]

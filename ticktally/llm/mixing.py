@@ -44,18 +44,18 @@ def _same_source(a: DataFrame, b: DataFrame, how: str = "inner") -> DataFrame:
     return a.join(b.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")), how).drop("_source")
 
 
-def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0) -> DataFrame:
-    """``doc_id``, ``size``, ``source_size``, ``target``, ``copies``, ``taken`` for every row of ``docs(doc_id, text, source, ...)``.
+def _hash() -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.col("doc_id").cast("long"), F.lit("mix")), 64 - LEVELS * LEVEL_BITS)
 
-    ``copies`` says how often the mix takes the document: whole rounds of its source, and once more
-    below the source's threshold.  ``taken`` is ``copies * size``.  The hash depends on the id
-    alone, so reruns agree and rows that repeat an id go together.  A null text has size 0; a null
-    source is a source of its own.
+
+def source_budgets(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0) -> DataFrame:
+    """``source``, ``source_size``, ``target``, ``rounds``, ``bucket``: one row per source of ``docs(doc_id, text, source, ...)``.
+
+    A mix takes each document ``rounds`` times, and once more if its hash lies below ``bucket``.
     """
     spark = docs.sparkSession
     saved = fresh_dir(spark, "document-sizes")
-    (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", words(F.col("text")).alias("size"))
-     .withColumn("hash", F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("mix")), 64 - LEVELS * LEVEL_BITS)).write.parquet(saved))
+    docs.select("source", words(F.col("text")).alias("size"), _hash().alias("hash")).write.parquet(saved)
     sizes = spark.read.parquet(saved)
 
     rounds = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
@@ -68,16 +68,36 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
         bound = budgets.select("source", "left", F.col("bucket").alias("within"))
         sums = (_same_source(sizes.where("size > 0"), bound).where(F.shiftright("hash", shift + LEVEL_BITS) == F.col("within"))
                 .groupBy("source", "left", F.shiftright("hash", shift).alias("bucket")).agg(F.sum("size").alias("tokens")))
-        running = F.sum("tokens").over(Window.partitionBy("source").orderBy("bucket"))
-        passed = F.when(F.col("tokens") / 2 <= F.col("left") - F.col("sum") + F.col("tokens"), 1).otherwise(0) if level == LEVELS else F.lit(0)
-        crossing = (sums.withColumn("sum", running).where("sum > left")
-                    .groupBy("source").agg(F.min(F.struct(F.col("bucket"), (F.col("left") - F.col("sum") + F.col("tokens")).alias("left"), passed.alias("passed"))).alias("at")))
+        room = F.col("left") - F.col("sum") + F.col("tokens")
+        # In the finest bucket, the nearer of its two ends is the threshold.
+        passed = F.when(F.col("tokens") / 2 <= room, 1).otherwise(0) if level == LEVELS else F.lit(0)
+        crossing = (sums.withColumn("sum", F.sum("tokens").over(Window.partitionBy("source").orderBy("bucket"))).where("sum > left")
+                    .groupBy("source").agg(F.min(F.struct("bucket", room.alias("left"), passed.alias("passed"))).alias("at")))
         saved = fresh_dir(spark, "source-thresholds")
         (_same_source(budgets.select("source", "source_size", "target", "rounds", F.col("bucket").alias("within")), crossing, "left")
          .select("source", "source_size", "target", "rounds", F.coalesce("at.left", F.lit(0.0)).alias("left"),
                  F.coalesce(F.col("at.bucket") + F.col("at.passed"), F.shiftleft(F.col("within") + 1, LEVEL_BITS)).alias("bucket"))
          .write.parquet(saved))
         budgets = spark.read.parquet(saved)
-    copies = F.col("rounds") + F.when(F.col("hash") < F.col("bucket"), 1).otherwise(0)
-    return (_same_source(sizes, budgets).withColumn("copies", copies)
-            .select("doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")))
+    return budgets.drop("left")
+
+
+def with_copies(docs: DataFrame, budgets: DataFrame) -> DataFrame:
+    """``docs`` with ``copies``, how often the mix takes each row, and its source's ``source_size`` and ``target``.
+
+    The hash depends on the id alone, so reruns agree and rows that repeat an id go together.  A
+    null source is a source of its own.  Columns of these names are replaced.
+    """
+    copies = F.col("rounds") + F.when(_hash() < F.col("bucket"), 1).otherwise(0)
+    return _same_source(docs.drop("copies", "source_size", "target"), budgets).withColumn("copies", copies).drop("rounds", "bucket")
+
+
+def mix_sources(docs: DataFrame, **settings) -> DataFrame:
+    """``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` for every row of ``docs(doc_id, text, source, ...)``.
+
+    ``size`` counts the words (0 for a null text) and ``taken`` those that the mix takes, repeats
+    included.  ``settings`` are those of ``source_budgets``.
+    """
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", "text")
+    mixed = with_copies(docs.select("doc_id", "source", words(F.col("text")).alias("size")), source_budgets(docs, **settings))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticktally.llm import context_tree, jaccard_join, language_crf, mixing, multi_index, packing, voronoi_search
+from ticktally.llm import context_tree, graded_quality, jaccard_join, language_crf, mixing, multi_index, packing, surrogates, voronoi_search
 from ticktally.sources.tables import read_table
 
 
@@ -36,7 +36,7 @@ def packed_sequences(spark: SparkSession, data_dir: str, rank_file: str | None =
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the training mix takes each document: sources weigh 3, 1, 2 in turn and share 150% of all words."""
-    return mixing.mix_sources(read_table(spark, data_dir, "documents")).drop("copies")
+    return mixing.mix_sources(read_table(spark, data_dir, "documents"))
 
 
 def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +55,25 @@ def vector_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_top_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best matches by integer inner product for every hundredth vector."""
     return voronoi_search.top_matches(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret that surrogates depend on: ``spark.ticktally.surrogates.key``, to be set for real data."""
+    return spark.conf.get("spark.ticktally.surrogates.key", "ticktally")
+
+
+def private_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``documents`` with surrogates for all personal data, after a check that no two entities share one."""
+    docs, key = read_table(spark, data_dir, "documents"), surrogate_key(spark)
+    shared = surrogates.surrogate_collisions(surrogates.entities(docs, key)).head(5)
+    if shared:
+        raise ValueError(f"surrogates that are not distinct: {shared}")
+    return surrogates.replace_entities(docs, key).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def text_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's expected grade (0 toxic, 1 poor, 2 good) and its probability of not being toxic."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("toxic") == 0, 1 + F.col("quality"))
+    model = graded_quality.fit(docs.join(labels.select("doc_id", grade.alias("grade")), "doc_id"))
+    return graded_quality.grade_texts(docs.select("doc_id", "text"), model).drop("text")
