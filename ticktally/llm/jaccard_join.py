@@ -5,12 +5,12 @@ documents can lie close to each other.  Unrelated texts all lie at distance 1, w
 drawn from the corpus would tell nothing.  Pivots are therefore found through shared shingles:
 
 1. Each set is put in one global order (common shingles last).  Two sets with a similarity of at
-   least 0.8 share one of their first ``n - ceil(0.8 n) + 1`` shingles.
-2. The smallest document that holds such a shingle is its pivot.  A document joins the region of
+   least 0.8 share ``k`` of their first ``n - ceil(0.8 n) + k`` shingles, their openings.
+2. A document that shares fewer of them with the whole corpus has no partner and is done.
+3. The smallest document that holds such a shingle is its pivot.  A document joins the region of
    every pivot that it meets, so boundary documents are copied to several regions and each close
    pair meets in at least one.
-3. A region drops documents that share too few shingles with the rest to have a partner there.
-4. What remains is joined on whole sets: the distance to the region's pivot bounds all others, and
+4. A region is joined on whole sets: the distance to the region's pivot bounds all others, and
    every document that isn't linked to that pivot becomes a pivot itself.  Regions over
    ``region_rows`` are dealt out in parts; the documents that their pivot leaves over then meet
    the other parts.
@@ -41,8 +41,13 @@ REGION_ROWS = 4000
 _TOP = np.uint64(1 << 63)
 
 
-def _prefix_length(n: np.ndarray | int, percent: int):
-    return n - (n * percent + 99) // 100 + 1
+def _shared(n):
+    """``k``: how many opening shingles the smaller of two close sets has in common with the other."""
+    return 1 + n // 16
+
+
+def _opening(n, percent: int):
+    return n - (n * percent + 99) // 100 + _shared(n)
 
 
 def common_shingles(docs: DataFrame, percent: int = PERCENT, common_docs: int = COMMON_DOCS) -> np.ndarray:
@@ -52,7 +57,7 @@ def common_shingles(docs: DataFrame, percent: int = PERCENT, common_docs: int =
     """
     def count(batches):
         for batch in batches:
-            heads = [s[:_prefix_length(len(s), percent)] for s in shingle_sets(batch.column(0).to_pylist()) if len(s)]
+            heads = [s[:_opening(len(s), percent)] for s in shingle_sets(batch.column(0).to_pylist()) if len(s)]
             if heads:
                 keys, n = np.unique(np.concatenate(heads), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(keys[n > 1].view(np.int64)), pa.array(n[n > 1].astype(np.int64))], names=["shingle", "n"])
@@ -79,57 +84,35 @@ def _ordered(sets: list[np.ndarray], common: np.ndarray) -> list[np.ndarray]:
     return [np.unique(s) for s in np.split(keys, np.cumsum([len(s) for s in sets])[:-1])]
 
 
-def _sets(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
-    """A binary column of packed integers as one flat array and the length of each row."""
-    values = column.to_pylist()
-    return np.frombuffer(b"".join(values), kind), np.array([len(v) for v in values]) // np.dtype(kind).itemsize
-
-
-def _profiles(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
-    """Per document: set size, a 128-bit fingerprint of the set, the opening shingles, and a longer opening in 32 bits."""
-    shared = docs.sparkSession.sparkContext.broadcast(common)
-
+def _profiles(docs: DataFrame) -> DataFrame:
+    """Per document: the set's size and a 128-bit fingerprint of it."""
     def profile(batches):
         for batch in batches:
             sets = list(shingle_sets(batch.column("text").to_pylist()))
-            ordered = _ordered(sets, shared.value)
-            sizes = np.array([len(s) for s in sets], np.int64)
-            marks = [(int(s.sum(dtype=np.uint64).view(np.int64)), int(mix(s ^ _TOP).sum(dtype=np.uint64).view(np.int64))) for s in sets]
-            cut = _prefix_length(sizes, percent)
+            marks = [(s.sum(dtype=np.uint64), mix(s ^ _TOP).sum(dtype=np.uint64)) for s in sets]
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array(sizes), pa.array([m[0] for m in marks], pa.int64()), pa.array([m[1] for m in marks], pa.int64()),
-                pa.array([s[:c].view(np.int64) if len(s) else [] for s, c in zip(ordered, cut)], pa.list_(pa.int64())),
-                pa.array([_short(s[:2 * c - 1]).tobytes() if len(s) else b"" for s, c in zip(ordered, cut)], pa.binary())],
-                names=["doc_id", "n_shingles", "mark", "mark2", "opening", "head"])
+                batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
+                *(pa.array(np.array([m[k] for m in marks], np.uint64).view(np.int64)) for k in (0, 1))], names=["doc_id", "n_shingles", "mark", "mark2"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        profile, "doc_id long, n_shingles long, mark long, mark2 long, opening array<long>, head binary")
+    return docs.select("doc_id", "text").mapInArrow(profile, "doc_id long, n_shingles long, mark long, mark2 long")
 
 
-def _short(keys: np.ndarray) -> np.ndarray:
-    return (mix(keys) >> np.uint64(32)).astype(np.uint32)
-
+def _openings(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
+    """``shingle``, ``doc_id``, ``need``: each document's opening, and how much of it a partner shares at least."""
+    shared = docs.sparkSession.sparkContext.broadcast(common)
 
-def _promising(table: pa.Table, percent: int) -> np.ndarray:
-    """Rows whose long opening shares enough shingles with the rest of their region to have a partner there.
+    def opening(batches):
+        for batch in batches:
+            ordered = _ordered(list(shingle_sets(batch.column("text").to_pylist())), shared.value)
+            sizes = np.array([len(s) for s in ordered], np.int64)
+            length = np.where(sizes > 0, _opening(sizes, percent), 0)
+            if length.sum():
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.concatenate([s[:n] for s, n in zip(ordered, length)]).view(np.int64)),
+                    pa.array(np.repeat(batch.column("doc_id").to_numpy(zero_copy_only=False), length)),
+                    pa.array(np.repeat(_shared((sizes * percent + 99) // 100), length).astype(np.int32))], names=["shingle", "doc_id", "need"])
 
-    With ``p(n) = n - ceil(0.8 n) + 1`` and long openings of ``2 p(n) - 1`` shingles, two close
-    sets share at least the ``p`` of the smaller one, and that one has at least ``0.8 n``.
-    """
-    flat, lengths = _sets(table["head"], np.uint32)
-    sizes = table["n_shingles"].to_numpy()
-    owner = np.repeat(np.arange(len(lengths)), lengths)
-    regions = np.unique(table["region"].to_numpy(), return_inverse=True)[1].astype(np.uint64)
-    _, code = np.unique((regions[owner] << np.uint64(32)) | flat, return_inverse=True)
-    need = _prefix_length((sizes * percent + 99) // 100, percent)
-    keep = np.ones(len(lengths), bool)
-    while True:
-        live = keep[owner]
-        shared = live & (np.bincount(code[live], minlength=code.max(initial=0) + 1)[code] > 1)
-        now = keep & (np.bincount(owner[shared], minlength=len(lengths)) >= need)
-        if (now == keep).all():
-            return keep
-        keep = now
+    return docs.select("doc_id", "text").mapInArrow(opening, "shingle long, doc_id long, need int")
 
 
 def join_sets(sets: list[np.ndarray], first: int, probes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -171,7 +154,7 @@ def join_sets(sets: list[np.ndarray], first: int, probes: np.ndarray, percent: i
 def _join_regions(rows: DataFrame, percent: int) -> DataFrame:
     """Links ``a``-``b`` inside each group; ``region`` is set on documents that its pivot left over."""
     def join(table: pa.Table):
-        groups, ids, pivots = (table[c].to_numpy() for c in ("part_key", "doc_id", "region"))
+        groups, ids, regions, pivots = (table[c].to_numpy() for c in ("part_key", "doc_id", "region", "pivot"))
         probes = table["probe"].to_numpy()
         sets = list(shingle_sets(table["text"].to_pylist()))
         edges = np.concatenate(([0], np.flatnonzero(np.diff(groups)) + 1, [len(groups)]))
@@ -184,7 +167,7 @@ def _join_regions(rows: DataFrame, percent: int) -> DataFrame:
             first = int(np.argmax(own == pivots[i]))
             label, near = join_sets([sets[r] for r in rows], first, probes[rows], percent)
             rest = ~near & probes[rows]
-            out += [(a, own[b], None) for a, b in zip(own, label) if a != own[b]] + [(a, a, pivots[i]) for a in own[rest]]
+            out += [(a, own[b], None) for a, b in zip(own, label) if a != own[b]] + [(a, a, regions[i]) for a in own[rest]]
         yield pa.RecordBatch.from_arrays([pa.array([o[k] for o in out], pa.int64()) for k in range(3)], names=["a", "b", "region"])
 
     return map_groups(rows, "part_key", join, "a long, b long, region long")
@@ -201,50 +184,44 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, common_docs: int =
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = docs.where("doc_id is not null")
     saved = fresh_dir(spark, "shingle-profiles")
-    _profiles(docs, common_shingles(docs, percent, common_docs), percent).write.parquet(saved)
+    _profiles(docs).write.parquet(saved)
     profiles = spark.read.parquet(saved)
     filled = profiles.where("n_shingles > 0 and doc_id is not null")
     classes = filled.groupBy("n_shingles", "mark", "mark2").agg(F.min("doc_id").alias("rep"))
     copies = filled.join(classes, ["n_shingles", "mark", "mark2"]).select("doc_id", "rep").where("doc_id != rep")
-    items = filled.join(copies.select("doc_id").distinct(), "doc_id", "left_anti")
 
-    opened = items.select("doc_id", F.explode("opening").alias("shingle"))
-    meets = (opened.select("doc_id", F.first("doc_id").over(Window.partitionBy("shingle").orderBy("doc_id")).alias("region"))
-             .where("doc_id != region").distinct())
+    holders = Window.partitionBy("shingle").orderBy("doc_id")
+    opened = _openings(texts, common_shingles(texts, percent, common_docs), percent)
+    met = (opened.select("doc_id", "need", F.first("doc_id").over(holders).alias("region"), F.lead("doc_id").over(holders).alias("next"))
+           .where("doc_id != region or next is not null")
+           .groupBy("doc_id", "need", "region").agg(F.count("*").alias("shared")))
     saved = fresh_dir(spark, "shingle-regions")
-    meets.write.parquet(saved)
-    meets = spark.read.parquet(saved)
-    parts = (meets.groupBy("region").agg(F.ceil(F.count("*") / region_rows).cast("int").alias("parts")))
-    members = (meets.join(parts, "region")
-               .unionByName(parts.select(F.col("region").alias("doc_id"), "region", "parts")))
-
-    one = members.where("parts = 1").join(items.select("doc_id", "n_shingles", "head"), "doc_id")
-
-    def prune(table: pa.Table):
-        keep = _promising(table, percent)
-        yield from table.select(["doc_id", "region"]).filter(pa.array(keep)).to_batches()
-
-    one = map_groups(one.select("region", "doc_id", "n_shingles", "head"), "region", prune, "doc_id long, region long")
-    many = members.where("parts > 1")
-    spread = many.where("doc_id != region").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
-    pivots = many.where("doc_id = region").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    placed = (one.withColumns({"parts": F.lit(1), "part": F.lit(0)}).unionByName(spread).unionByName(pivots)
-              .withColumns({"part_key": F.xxhash64("region", "part"), "probe": F.lit(True)}))
-    texts = docs.where("doc_id is not null")
+    (met.groupBy("doc_id", "need").agg(F.sum("shared").alias("shared"), F.collect_list("region").alias("regions")).where("shared >= need")
+     .join(copies.select("doc_id").distinct(), "doc_id", "left_anti")
+     .select("doc_id", F.explode("regions").alias("region")).distinct().write.parquet(saved))
+    met = spark.read.parquet(saved)
+    parts = (met.groupBy("region").agg(F.count("*").alias("n"), F.min("doc_id").alias("pivot")).where("n > 1")
+             .select("region", "pivot", F.ceil(F.col("n") / region_rows).cast("int").alias("parts")))
+    members = met.join(parts, "region")
+    spread = members.where("parts = 1 or doc_id != pivot").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
+    pivots = members.where("parts > 1 and doc_id = pivot").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    placed = spread.unionByName(pivots).withColumns({"part_key": F.xxhash64("region", "part"), "probe": F.lit(True)})
     saved = fresh_dir(spark, "jaccard-links")
     _join_regions(placed.join(texts, "doc_id"), percent).write.parquet(saved)
     links = spark.read.parquet(saved)
 
     rest = (links.where("region is not null").select(F.col("a").alias("doc_id"), "region").distinct()
             .join(parts.where("parts > 1"), "region"))
+    spread = spread.where("parts > 1")
     if rest.head(1):
         own = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
         probes = (rest.withColumn("own", own).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
                   .where("part != own").withColumns({"part_key": F.xxhash64("region", "part", "own"), "probe": F.lit(True)}))
-        met = spread.join(probes.select("region", "part", "own", "part_key").distinct(), ["region", "part"]).withColumn("probe", F.lit(False))
-        met = met.select(*probes.columns).unionByName(probes)
-        links = links.unionByName(_join_regions(met.join(texts, "doc_id"), percent))
+        others = spread.join(probes.select("region", "part", "own", "part_key").distinct(), ["region", "part"]).withColumn("probe", F.lit(False))
+        others = others.select(*probes.columns).unionByName(probes)
+        links = links.unionByName(_join_regions(others.join(texts, "doc_id"), percent))
 
     found = connected_components(links.select("a", "b").unionByName(copies.toDF("a", "b")))
     return (profiles.select("doc_id", "n_shingles").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
