@@ -25,7 +25,8 @@ def matrix(column) -> np.ndarray:
     """A list column as a matrix of doubles."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
+    values = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    return values.reshape(len(column), len(values) // max(len(column), 1))
 
 
 def sample(vectors: DataFrame, rows: int) -> tuple[np.ndarray, np.ndarray]:
