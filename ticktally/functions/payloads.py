@@ -43,11 +43,17 @@ def blank(col: Column | str) -> Column:
 
 
 def json_object(col: Column | str) -> Column:
-    """The payload parsed as a JSON object (a VARIANT), or NULL when it is not one."""
+    """The payload parsed as a JSON object (a VARIANT), or NULL when it is not exactly one.
+
+    The parsers stop after the first value.  Text after it is found by wrapping the payload: as
+    the only element of an array and as the only field of an object, it must leave both whole.
+    """
     c = F.col(col) if isinstance(col, str) else col
     v = F.try_parse_json(c)
     shaped = c.rlike(_OBJECT_SHAPE)
-    return F.when(shaped & F.schema_of_variant(v).startswith("OBJECT<"), v)
+    alone = ((F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1)
+             & (F.size(F.json_object_keys(F.concat(F.lit('{"v":'), c, F.lit("}")))) == 1))
+    return F.when(shaped & alone & F.schema_of_variant(v).startswith("OBJECT<"), v)
 
 
 def click_event_reason(col: Column | str) -> Column:

@@ -37,12 +37,12 @@ def offset_gaps(raw: DataFrame) -> DataFrame:
 
 def partition_offsets(raw: DataFrame) -> DataFrame:
     """Per topic partition: offset and time range, distinct records, next offset to read, empty values."""
-    records = distinct_records(raw, [*RECORD_ID, "value", "timestamp"])
+    records = distinct_records(raw.withColumn("filled", present(F.col("value").cast("string"))), [*RECORD_ID, "filled", "timestamp"])
     return records.groupBy(*PARTITION).agg(
         F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
         F.count(F.lit(1)).alias("records"), (F.max("offset") + 1).alias("next_offset"),
         F.min("timestamp").alias("min_ts"), F.max("timestamp").alias("max_ts"),
-        F.count_if(~present(F.col("value").cast("string"))).alias("empty_values"))
+        F.count_if(~F.col("filled")).alias("empty_values"))
 
 
 def flag_late(records: DataFrame, lateness_s: float, ts: str = "timestamp") -> DataFrame:
@@ -73,8 +73,8 @@ def on_time_topic_counts(raw: DataFrame, lateness_s: float, window_s: float) ->
     included, as in :func:`late_record_report`; only then are empty
     payloads left out of the counts.
     """
-    records = distinct_records(raw, [*RECORD_ID, "value", "timestamp"])
-    flagged = flag_late(records, lateness_s).where(present(F.col("value").cast("string")))
+    records = distinct_records(raw.withColumn("filled", present(F.col("value").cast("string"))), [*RECORD_ID, "filled", "timestamp"])
+    flagged = flag_late(records, lateness_s).where("filled")
     return (flagged.withColumn("window_end", to_timestamp(bucket_end(micros("timestamp"), seconds(window_s))))
             .groupBy("topic", "window_end")
             .agg(F.count_if(~F.col("late")).alias("records"), F.count_if("late").alias("late_dropped"))

@@ -24,14 +24,20 @@ def fingerprint(col: Column) -> Column:
 
 def encode_keys(records: DataFrame, key: str = "key") -> tuple[DataFrame, DataFrame]:
     """Replace ``key`` by its fingerprint; return the coded records and the key dictionary."""
-    cols = records.columns
-    coded = records.select(*cols, fingerprint(F.col(key)).alias("_fp"))
-    # collect_set runs as a hash-based object aggregate and deduplicates
-    # map-side, so a hot payload adds one set entry per task, not per record.
-    dictionary = (coded.groupBy("_fp").agg(F.collect_set(key).alias("_keys"))
-                  .select("_fp", F.when(F.size("_keys") == 1, F.element_at("_keys", 1))
-                          .otherwise(F.raise_error(F.lit("two payloads share a key fingerprint"))).alias("_key")))
-    return coded.select(*[F.col("_fp").alias(key) if c == key else F.col(c) for c in cols]), dictionary
+    coded = records.select(*[fingerprint(F.col(c)).alias(c) if c == key else F.col(c) for c in records.columns])
+    return coded, key_dictionary(records.select(F.col(key).alias("key")))
+
+
+def key_dictionary(keys: DataFrame) -> DataFrame:
+    """``_fp``, ``_key``: the fingerprint of every distinct ``key``.
+
+    Repeats of a key fall away in each task before the shuffle, so a hot payload costs one row per
+    task, and the aggregation that looks for shared fingerprints sees distinct payloads only.
+    """
+    return (keys.select(fingerprint(F.col("key")).alias("_fp"), "key").distinct()
+            .groupBy("_fp").agg(F.collect_set("key").alias("_keys"))
+            .select("_fp", F.when(F.size("_keys") == 1, F.element_at("_keys", 1))
+                    .otherwise(F.raise_error(F.lit("two payloads share a key fingerprint"))).alias("_key")))
 
 
 def decode_keys(rows: DataFrame, dictionary: DataFrame, key: str = "key") -> DataFrame:

@@ -61,8 +61,9 @@ def send_partition(rows: Iterator[tuple[str, str]], transport: Transport, limit:
     """Send one task's ``(action_line, doc_line)`` pairs and return its metrics.
 
     ``transport`` posts one request and returns an HTTP status per item.
-    Failed items are resent in later requests, up to ``retries`` times;
-    items still failing raise :class:`BulkWriteError`.
+    Items that were rejected for load (429, 503) are resent in later
+    requests, up to ``retries`` times, after a growing pause.  Items still
+    failing, or refused for good, raise :class:`BulkWriteError`.
     """
     start = time.monotonic()
     sent = acknowledged = requests = 0
@@ -78,6 +79,9 @@ def send_partition(rows: Iterator[tuple[str, str]], transport: Transport, limit:
                 raise BulkWriteError(f"response has {len(statuses)} items for {len(todo)} sent")
             failed = [item for item, s in zip(todo, statuses) if s not in OK_STATUSES]
             acknowledged += len(todo) - len(failed)
+            refused = sorted({s for s in statuses if s not in OK_STATUSES and s not in RETRYABLE_STATUSES})
+            if refused:
+                raise BulkWriteError(f"{len(failed)} items not acknowledged, with statuses {refused} that no retry mends")
             if failed and attempt >= retries:
                 raise BulkWriteError(f"{len(failed)} items not acknowledged after {retries} retries")
             todo, attempt = failed, attempt + 1
@@ -97,7 +101,7 @@ def send_partition(rows: Iterator[tuple[str, str]], transport: Transport, limit:
 
 
 def send_bulk(lines: DataFrame, transport_factory: Callable[[], Transport], limit: int = BULK_LIMIT,
-              retries: int = 2) -> DataFrame:
+              retries: int = 2, backoff_s: float = 1.0) -> DataFrame:
     """Send ``bulk_lines`` output from the executors; one metrics row per task.
 
     ``transport_factory`` runs once per task (one client per task) and must
@@ -114,12 +118,17 @@ def send_bulk(lines: DataFrame, transport_factory: Callable[[], Transport], limi
             for pdf in batches:
                 yield from zip(pdf["action_line"].tolist(), pdf["doc_line"].tolist())
 
-        m = send_partition(rows(), transport, limit, retries)
+        m = send_partition(rows(), transport, limit, retries, backoff_s)
         yield pd.DataFrame([{"partition_id": pid, **m}])
 
     return lines.select("action_line", "doc_line").mapInPandas(per_partition, METRICS_SCHEMA)
 
 
+def accept_all() -> Transport:
+    """A transport for dry runs: every item counts as updated, and nothing leaves the task."""
+    return lambda items: [200] * len(items)
+
+
 class HttpBulkTransport:
     """Posts NDJSON to a search index's ``_bulk`` endpoint and returns item statuses."""
 
@@ -128,10 +137,16 @@ class HttpBulkTransport:
         self.timeout_s = timeout_s
 
     def __call__(self, items: Sequence[tuple[str, str]]) -> list[int]:
+        import urllib.error
         import urllib.request
         body = "".join(f"{a}\n{d}\n" for a, d in items).encode("utf-8")
         req = urllib.request.Request(self.url, data=body, method="POST",
                                      headers={"Content-Type": "application/x-ndjson"})
-        with urllib.request.urlopen(req, timeout=self.timeout_s) as resp:
-            payload = json.loads(resp.read())
+        try:
+            with urllib.request.urlopen(req, timeout=self.timeout_s) as resp:
+                payload = json.loads(resp.read())
+        except urllib.error.HTTPError as error:
+            if error.code not in RETRYABLE_STATUSES:
+                raise
+            return [error.code] * len(items)
         return [next(iter(item.values())).get("status", 500) for item in payload.get("items", [])]

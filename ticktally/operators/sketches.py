@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 from ticktally.session import work_root
 
-# Rows of a task's summary that carry its total and its decrement, not a key.
-_TOTAL = "\u0000total"
-
 
 def approx_distinct(df: DataFrame, group: list[str], col: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ distinct estimates per group (independent of row order)."""
@@ -36,8 +33,8 @@ def count_quantiles(counts: DataFrame, col: str, qs: list[float], accuracy: int
 def misra_gries(keys: DataFrame, k: int, key: str = "key") -> DataFrame:
     """Per task, a Misra-Gries summary of at most ``k`` counters: ``key, est``.
 
-    Each task also emits its row count and the total it decremented under a
-    reserved key, so callers can bound the error.
+    Each task also emits one row with its row count and the total it decremented
+    (``is_total``), so callers can bound the error.
     """
     import pandas as pd
 
@@ -54,12 +51,12 @@ def misra_gries(keys: DataFrame, k: int, key: str = "key") -> DataFrame:
                 counters = counters - cut
                 counters = counters[counters > 0]
         out = pd.DataFrame({"key": counters.index.astype(object), "est": counters.values.astype("int64"),
-                            "rows": 0, "dropped": 0})
-        extra = pd.DataFrame({"key": [_TOTAL], "est": [0], "rows": [total], "dropped": [dropped]})
+                            "rows": 0, "dropped": 0, "is_total": False})
+        extra = pd.DataFrame({"key": [None], "est": [0], "rows": [total], "dropped": [dropped], "is_total": [True]})
         yield pd.concat([out, extra], ignore_index=True)
 
     return keys.select(F.col(key).alias("key")).mapInPandas(
-        summarise, "key string, est long, rows long, dropped long")
+        summarise, "key string, est long, rows long, dropped long, is_total boolean")
 
 
 def heavy_hitters(keys: DataFrame, share: float, k: int | None = None, key: str = "key") -> DataFrame:
@@ -77,7 +74,7 @@ def heavy_hitters(keys: DataFrame, share: float, k: int | None = None, key: str
     summary = misra_gries(keys, k, key).checkpoint()
     totals = summary.agg(F.sum("rows").alias("n"), F.sum("dropped").alias("dropped")).first()
     n, dropped = int(totals["n"] or 0), int(totals["dropped"] or 0)
-    merged = (summary.where(F.col("key") != _TOTAL).groupBy("key").agg(F.sum("est").alias("est"))
+    merged = (summary.where("not is_total").groupBy("key").agg(F.sum("est").alias("est"))
               .where(F.col("est") >= F.lit(share * n - dropped)))
     # At most k + 1 keys can clear this bar, so the list is safe to broadcast.
     candidates = merged.select("key")
@@ -102,9 +99,9 @@ def approx_top_k(keys: DataFrame, k_top: int, eps: float, key: str = "key") -> D
     work_root(keys.sparkSession)
     summary = misra_gries(keys, counters, key).checkpoint()
     stats = summary.agg(F.sum("dropped").alias("d"),
-                        F.countDistinct(F.when(F.col("key") != _TOTAL, F.col("key"))).alias("held")).first()
+                        F.countDistinct(F.when(~F.col("is_total"), F.col("key"))).alias("held")).first()
     d, held = int(stats["d"] or 0), int(stats["held"] or 0)
-    merged = (summary.where(F.col("key") != _TOTAL).groupBy("key")
+    merged = (summary.where("not is_total").groupBy("key")
               .agg((F.sum("est") + F.lit(d)).cast("long").alias("est_cnt")))
     if held < k_top:
         others = (keys.select(F.col(key).alias("key")).join(merged.select("key"), "key", "left_anti")

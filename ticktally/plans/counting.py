@@ -7,15 +7,16 @@ two-minute timeout.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ticktally.functions.payloads import present, utf8
 from ticktally.functions.ticks import bucket_end, micros, seconds, to_timestamp, ttl_steps_us
 from ticktally.operators.changes import emit_on_change
-from ticktally.operators.keys import decode_keys, encode_keys
+from ticktally.operators.keys import decode_keys, fingerprint, key_dictionary
 from ticktally.operators.rankings import top_k, top_k_per_group
 from ticktally.operators.records import drop_empty
 from ticktally.operators.scan import keyed_scan
@@ -23,8 +24,9 @@ from ticktally.operators.upsert import apply_updates, latest_update_per_id, new_
 from ticktally.operators.windows import (change_points, delta_points, incremental_count as incremental,
                                          slice_width, sliding_count as sliding, tumbling_count as tumbling,
                                          window_at)
-from ticktally.plans.inputs import counted_kafka
+from ticktally.plans.inputs import counted_kafka, raw_kafka
 from ticktally.session import fresh_dir
+from ticktally.sources.kafka import RECORD_ID, distinct_records
 from ticktally.sources.lines import line_records
 from ticktally.sources.tables import read_table
 
@@ -49,13 +51,28 @@ def _us(dt: datetime) -> int:
     return int(dt.timestamp()) * 1_000_000
 
 
-def _keyed_records(spark: SparkSession, data_dir: str):
-    """Counted records, on payload fingerprints when ``COMPACT_KEYS``, and the way back to payloads."""
-    records = counted_kafka(spark, data_dir)
-    if not COMPACT_KEYS:
-        return records, lambda df: df
-    coded, dictionary = encode_keys(records)
-    return coded, lambda df: decode_keys(df, dictionary)
+def _keyed_records(spark: SparkSession, data_dir: str, since: datetime | None = None, before: datetime | None = None):
+    """Counted records on payload fingerprints, and the way back to payloads.
+
+    The fingerprint is taken before redelivered copies are removed, so that shuffle carries no
+    payload.  ``since`` and ``before`` bound the record times and reach the scan.
+    """
+    landed = raw_kafka(spark, data_dir)
+    if since is not None:
+        landed = landed.where(F.col("timestamp") >= F.lit(since))
+    if before is not None:
+        landed = landed.where(F.col("timestamp") < F.lit(before))
+    landed = landed.where(present(utf8("value")))
+    coded = distinct_records(landed.withColumn("key", fingerprint(utf8("value"))), [*RECORD_ID, "key", "timestamp"])
+    dictionary = key_dictionary(landed.select(utf8("value").alias("key")))
+    return (coded.select("key", F.col("timestamp").alias("ts")),
+            lambda df, key="key": decode_keys(df, dictionary, key))
+
+
+def _change_log(spark: SparkSession, data_dir: str, *settings, **more) -> DataFrame:
+    """``emit_on_change`` over the landed records, with its payloads."""
+    records, restore = _keyed_records(spark, data_dir)
+    return restore(emit_on_change(records, *settings, **more))
 
 
 def write_change_log(spark: SparkSession, changes: DataFrame, purpose: str) -> str:
@@ -65,11 +82,9 @@ def write_change_log(spark: SparkSession, changes: DataFrame, purpose: str) -> s
     return path
 
 
-def run_counting_job(spark: SparkSession, records: DataFrame, window_s: float, slide_s: float,
-                     ttl_s: float, result_root: str | None = None, initial: DataFrame | None = None,
-                     purpose: str = "change-log") -> DataFrame:
-    """Count, write the change log as a table, and upsert each key's latest change into the result table."""
-    changes = emit_on_change(records, window_s, slide_s, ttl_s, compact_keys=COMPACT_KEYS)
+def run_counting_job(spark: SparkSession, changes: DataFrame, result_root: str | None = None,
+                     initial: DataFrame | None = None, purpose: str = "change-log") -> DataFrame:
+    """Write a change log as a table, and upsert each key's latest change into the result table."""
     log = spark.read.parquet(write_change_log(spark, changes, purpose))
     root = result_root or new_table_root(spark, "result-table")
     base = initial if initial is not None else spark.createDataFrame([], RESULT_SCHEMA)
@@ -82,25 +97,22 @@ def run_counting_job(spark: SparkSession, records: DataFrame, window_s: float, s
 
 def window_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production job over all landed records: change log written, latest counts upserted."""
-    return run_counting_job(spark, counted_kafka(spark, data_dir), PROD_WINDOW_S, PROD_SLIDE_S, PROD_TTL_S)
+    return run_counting_job(spark, window_count_changes(spark, data_dir))
 
 
 def window_count_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production change log as a lazy DataFrame (nothing written)."""
-    return emit_on_change(counted_kafka(spark, data_dir), PROD_WINDOW_S, PROD_SLIDE_S, PROD_TTL_S,
-                          compact_keys=COMPACT_KEYS)
+    return _change_log(spark, data_dir, PROD_WINDOW_S, PROD_SLIDE_S, PROD_TTL_S)
 
 
 def emit_on_change_dev(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change log with idle zeros at the development settings (60 s / 1 s, TTL 120 s)."""
-    return emit_on_change(counted_kafka(spark, data_dir), DEV_WINDOW_S, DEV_SLIDE_S, DEV_TTL_S,
-                          compact_keys=COMPACT_KEYS)
+    return _change_log(spark, data_dir, DEV_WINDOW_S, DEV_SLIDE_S, DEV_TTL_S)
 
 
 def emit_on_change_immediate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change log with zeros written when counts fall to zero, production window."""
-    return emit_on_change(counted_kafka(spark, data_dir), PROD_WINDOW_S, PROD_SLIDE_S, zero="immediate",
-                          compact_keys=COMPACT_KEYS)
+    return _change_log(spark, data_dir, PROD_WINDOW_S, PROD_SLIDE_S, zero="immediate")
 
 
 def incremental_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +131,8 @@ def feed_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_volume_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upserts per minute the production job sends, split into changes and expiry zeros."""
-    ch = window_count_changes(spark, data_dir)
+    records, _ = _keyed_records(spark, data_dir)
+    ch = emit_on_change(records, PROD_WINDOW_S, PROD_SLIDE_S, PROD_TTL_S)
     minute = to_timestamp(bucket_end(micros("tick"), seconds(60)) - F.lit(seconds(60)))
     return ch.groupBy(minute.alias("minute")).agg(
         F.count(F.lit(1)).alias("changes"), F.count_if(F.col("cnt") == 0).alias("zeros"),
@@ -237,7 +250,9 @@ def pending_expiries_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payloads out of the window at the as-of tick whose expiry zero is still to be written."""
     ttl_us = ttl_steps_us(seconds(PROD_TTL_S), seconds(PROD_SLIDE_S))
     as_of = _us(AS_OF)
-    records, restore = _keyed_records(spark, data_dir)
+    # Records that left the window before this have had their zero written.
+    since = AS_OF - timedelta(seconds=PROD_TTL_S + PROD_WINDOW_S + PROD_SLIDE_S)
+    records, restore = _keyed_records(spark, data_dir, since=since, before=AS_OF)
     cp = change_points(records, PROD_WINDOW_S, PROD_SLIDE_S)
     last = (cp.where(F.col("tick") <= as_of)
             .groupBy("key").agg(F.max_by(F.struct("tick", "cnt", "d"), F.col("tick")).alias("l")))
@@ -249,8 +264,9 @@ def pending_expiries_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- the result table -------------------------------------------------------------------
 
 def _latest_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    changes = window_count_changes(spark, data_dir).where(F.col("tick") <= F.lit(AS_OF).cast("timestamp"))
-    return latest_update_per_id(changes, key="key")
+    records, restore = _keyed_records(spark, data_dir, before=AS_OF)
+    changes = emit_on_change(records, PROD_WINDOW_S, PROD_SLIDE_S, PROD_TTL_S).where(F.col("tick") <= F.lit(AS_OF).cast("timestamp"))
+    return restore(latest_update_per_id(changes, key="key"), "id")
 
 
 def result_table_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticktally.functions.ticks import MICROS_PER_SECOND as MICROS
@@ -12,7 +10,6 @@ from ticktally.operators.changes import emit_on_change
 from ticktally.operators.windows import slice_width
 from ticktally.plans.counting import COMPACT_KEYS
 from ticktally.plans.inputs import counted_feed, counted_kafka
-from ticktally.sources.kafka import topic_list
 from ticktally.sources.profiles import profile_topics as split_topics
 from ticktally.sources.profiles import resolve_profiles
 from ticktally.sources.tables import read_table
@@ -28,48 +25,24 @@ def profile_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_topics(read_table(spark, data_dir, "job_profiles"))
 
 
-# Profiles a settings table may hold; they are read on the driver to build the plan.
-MAX_PROFILES = 10_000
-
-
 def profile_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counting job once per profile, with its own window, slide, source and topics, as one log.
 
-    All profiles are counted in one plan.  The settings rows (checked to be
-    few) are read on the driver and become literal lookups: each Kafka
-    record takes the list of profiles subscribed to its topic, each feed
-    line the list of debug profiles, and carries each profile's window,
-    slide and TTL as columns.  The landed records are scanned and
-    deduplicated once, and no join is needed.
+    All profiles are counted in one plan.  Every record joins the settings of the profiles that
+    subscribe to its channel (a Kafka topic, or the feed) and carries each one's window, slide and
+    TTL as columns, so the landed records are scanned and deduplicated once.
     """
-    resolved = resolve_profiles(read_table(spark, data_dir, "job_profiles"))
-    rows = resolved.limit(MAX_PROFILES + 1).collect()
-    if len(rows) > MAX_PROFILES:
-        raise ValueError(f"more than {MAX_PROFILES} profiles; count them in separate runs")
-
-    def settings(p) -> Column:
-        return F.struct(F.lit(p["profile"]).alias("profile"), F.lit(p["window_s"] * MICROS).alias("_w"),
-                        F.lit(p["slide_s"] * MICROS).alias("_s"), F.lit(p["ttl_s"] * MICROS).alias("_ttl"))
-
-    by_topic: dict[str, list] = {}
-    for p in rows:
-        if p["source"] == "kafka":
-            for topic in topic_list(p["topics"] or ""):
-                by_topic.setdefault(topic, []).append(settings(p))
-    feed_profiles = [settings(p) for p in rows if p["source"] == "feed"]
-
-    parts = []
-    if by_topic:
-        lookup = F.create_map(*[x for t, ps in by_topic.items() for x in (F.lit(t), F.array(*ps))])
-        kafka = counted_kafka(spark, data_dir, keep=("topic",)).where(F.col("topic").isin(list(by_topic)))
-        parts.append(kafka.select("key", "ts", F.explode(F.element_at(lookup, F.col("topic"))).alias("p")))
-    if feed_profiles:
-        parts.append(counted_feed(spark, data_dir).select("key", "ts", F.explode(F.array(*feed_profiles)).alias("p")))
-    if not parts:
-        return spark.createDataFrame([], "profile string, key string, tick timestamp, cnt bigint")
-    records = reduce(DataFrame.unionByName, parts).select("p.*", "key", "ts")
-    longest = max(max(p["window_s"], p["ttl_s"]) for p in rows) * MICROS
-    width = slice_width(max(p["slide_s"] for p in rows) * MICROS, longest)
-    log = emit_on_change(records, "_w", "_s", "_ttl", group=("profile", "_w", "_s", "_ttl"), slice_us=width,
-                         compact_keys=COMPACT_KEYS)
+    profiles = read_table(spark, data_dir, "job_profiles")
+    resolved = resolve_profiles(profiles).select(
+        "profile", "source", (F.col("window_s").cast("long") * F.lit(MICROS)).alias("_w"), (F.col("slide_s").cast("long") * F.lit(MICROS)).alias("_s"),
+        (F.col("ttl_s").cast("long") * F.lit(MICROS)).alias("_ttl"))
+    topics = split_topics(profiles).select("profile", F.concat(F.lit("kafka:"), "topic").alias("channel"))
+    settings = (resolved.where("source = 'kafka'").join(topics, "profile")
+                .unionByName(resolved.where("source = 'feed'").withColumn("channel", F.lit("feed"))).drop("source"))
+    kafka = counted_kafka(spark, data_dir, keep=("topic",)).select("key", "ts", F.concat(F.lit("kafka:"), "topic").alias("channel"))
+    feed = counted_feed(spark, data_dir).select("key", "ts", F.lit("feed").alias("channel"))
+    records = kafka.unionByName(feed).join(settings, "channel").select("profile", "_w", "_s", "_ttl", "key", "ts")
+    longest, slide = resolved.agg(F.max(F.greatest("_w", "_ttl")), F.max("_s")).first()
+    log = emit_on_change(records, "_w", "_s", "_ttl", group=("profile", "_w", "_s", "_ttl"),
+                         slice_us=slice_width(slide or MICROS, longest or MICROS), compact_keys=COMPACT_KEYS)
     return log.select("profile", "key", "tick", "cnt")

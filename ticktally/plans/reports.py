@@ -10,7 +10,8 @@ from ticktally.operators.rankings import top_k_per_group
 from ticktally.operators.sketches import approx_distinct, count_quantiles, heavy_hitters
 from ticktally.operators.validation import openid_key
 from ticktally.operators.windows import batch_ticks as tag_batch, tumbling_count
-from ticktally.plans.inputs import counted_kafka, kafka_records
+from ticktally.plans.inputs import counted_kafka, kafka_records, raw_kafka
+from ticktally.sources.kafka import RECORD_ID, distinct_records
 
 HOUR_S = 3600
 BATCH_S = 1
@@ -22,7 +23,8 @@ def _hourly(df: DataFrame) -> DataFrame:
 
 def batch_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-second micro-batch bucket of every landed record."""
-    return tag_batch(kafka_records(spark, data_dir), BATCH_S).select("topic", "partition", "offset", "batch_tick")
+    records = distinct_records(raw_kafka(spark, data_dir), [*RECORD_ID, "timestamp"]).withColumnRenamed("timestamp", "ts")
+    return tag_batch(records, BATCH_S).select(*RECORD_ID, "batch_tick")
 
 
 def batch_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticktally.functions.ticks import bucket_end, micros, seconds, to_timestamp
 from ticktally.operators import changes, validation
-from ticktally.operators.sinks import OK_STATUSES, RETRYABLE_STATUSES, bulk_lines, result_documents as documents
+from ticktally.operators.sinks import (OK_STATUSES, RETRYABLE_STATUSES, Transport, accept_all, bulk_lines,
+                                       result_documents as documents, send_bulk)
 from ticktally.operators.upsert import (check_no_conflicts, latest_update_per_id as latest,
                                         new_table_root, read_current, upsert_batch, write_version)
 from ticktally.plans.inputs import updates
+from ticktally.session import fresh_dir
 from ticktally.sources.profiles import resolve_profiles
 from ticktally.sources.tables import read_table
 
@@ -43,9 +47,18 @@ def result_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents(updates(spark, data_dir), count_field, date_field, key="id")
 
 
-def bulk_upsert_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bulk update-or-insert lines for the newest update of each id."""
-    return bulk_lines(latest(updates(spark, data_dir)), RESULT_INDEX)
+def bulk_upsert_sink(spark: SparkSession, data_dir: str, transport_factory: Callable[[], Transport] = accept_all,
+                     metrics_path: str | None = None) -> DataFrame:
+    """Send the newest update of each id in bulk requests, and return the lines that were sent.
+
+    Each task's requests, acknowledged rows and elapsed time are written to ``metrics_path``.  The
+    default transport is a dry run; ``HttpBulkTransport`` writes to a search index.
+    """
+    saved = fresh_dir(spark, "bulk-lines")
+    bulk_lines(latest(updates(spark, data_dir)), RESULT_INDEX).write.parquet(saved)
+    lines = spark.read.parquet(saved)
+    send_bulk(lines, transport_factory).write.parquet(metrics_path or fresh_dir(spark, "bulk-metrics"))
+    return lines
 
 
 def reset_on_zero(spark: SparkSession, data_dir: str) -> DataFrame:

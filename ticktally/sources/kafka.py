@@ -89,15 +89,21 @@ def distinct_records(raw: DataFrame, columns: list[str] | None = None) -> DataFr
     return raw.select(*cols).repartition(*RECORD_ID).distinct()
 
 
-def kafka_source(raw: DataFrame, topics: str | Iterable[str] | None = PRODUCTION_TOPICS) -> DataFrame:
+def kafka_source(raw: DataFrame, topics: str | Iterable[str] | None = PRODUCTION_TOPICS,
+                 redelivered_within: str = "2 days") -> DataFrame:
     """The decoded records of the subscribed topics, each record once.
 
+    A stream remembers record ids until its newest record time is ``redelivered_within`` ahead, so
+    the span must cover both late repeats and producer clocks that run ahead.
+
     ``raw`` is in ``KAFKA_SCHEMA``: a subscribed stream or a landed dump.
     ``topics=None`` reads every topic.
     """
     df = raw
     if topics is not None:
         df = df.where(F.col("topic").isin(topic_list(topics)))
-    if not df.isStreaming:
+    if df.isStreaming:
+        df = df.withWatermark("timestamp", redelivered_within).dropDuplicatesWithinWatermark(RECORD_ID)
+    else:
         df = distinct_records(df)
     return decode_records(df)

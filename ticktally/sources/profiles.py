@@ -37,6 +37,6 @@ def resolve_profiles(profiles: DataFrame) -> DataFrame:
 
 def profile_topics(profiles: DataFrame) -> DataFrame:
     """``profile, topic, position``: trimmed, non-empty topics in order of first appearance."""
-    names = F.array_distinct(F.filter(F.transform(F.split("topics", ","), lambda t: F.trim(t)), lambda t: t != ""))
+    names = F.array_distinct(F.filter(F.transform(F.split("topics", ","), lambda t: F.regexp_replace(t, r"(?U)^\s+|\s+$", "")), lambda t: t != ""))
     return (profiles.select("profile", F.posexplode(names).alias("pos", "topic"))
             .select("profile", "topic", (F.col("pos") + 1).cast("int").alias("position")))
