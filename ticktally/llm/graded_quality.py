@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticktally.llm.language_crf import Words
+from ticktally.llm.samples import hashed_sample
 from ticktally.llm.shingles import mix
 
 #: Rated texts that the regression learns from; a bound on the driver's work, whatever the corpus.
-SAMPLE_TEXTS = 6000
+SAMPLE_TEXTS = 4000
 FEATURE_BITS = 18
 
 
@@ -86,8 +87,8 @@ def train(texts: list[str | None], grades: list[int], passes: int = 150, decay:
 
 def fit(rated: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> GradeModel | None:
     """A model from at most ``sample_texts`` rows of ``rated(doc_id, text, grade)``, chosen by a hash of the id; null grades are skipped."""
-    rows = (rated.where("grade is not null").select(F.xxhash64(F.col("doc_id").cast("long"), F.lit("grade")).alias("order"), "text", F.col("grade").cast("int").alias("grade"))
-            .orderBy("order", "grade", "text").limit(sample_texts).collect())
+    graded = rated.where("grade is not null").select("doc_id", "text", F.col("grade").cast("int").alias("grade"))
+    rows = hashed_sample(graded, sample_texts, "grade")
     return train([r.text for r in rows], [r.grade for r in rows])
 
 

@@ -17,10 +17,11 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticktally.llm.samples import hashed_sample
 from ticktally.llm.shingles import mix, word_hashes
 
 #: Labelled texts that the field learns from; a bound on the driver's work, whatever the corpus.
-SAMPLE_TEXTS = 3000
+SAMPLE_TEXTS = 1000
 FEATURE_BITS = 18
 ORDERS = (2, 3, 4)
 UNKNOWN = "und"
@@ -179,9 +180,8 @@ def train(texts: list[str], labels: list[str], passes: int = 20, seed: int = 7)
 
 def fit(docs: DataFrame, learn: Column, sample_texts: int = SAMPLE_TEXTS) -> Field | None:
     """A field from at most ``sample_texts`` labelled rows of ``docs(doc_id, text, lang)``, chosen by a hash of the id."""
-    rows = (docs.where(learn & F.col("lang").isNotNull() & F.col("text").isNotNull())
-            .select(F.xxhash64(F.col("doc_id").cast("long"), F.lit("language")).alias("order"), "text", "lang")
-            .orderBy("order", "lang", "text").limit(sample_texts).collect())
+    labelled = docs.where(learn & F.col("lang").isNotNull() & F.col("text").isNotNull())
+    rows = hashed_sample(labelled.select("doc_id", "text", "lang"), sample_texts, "language")
     return train([r.text for r in rows], [r.lang for r in rows]) if rows else None
 
 
