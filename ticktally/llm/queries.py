@@ -75,5 +75,7 @@ def text_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's expected grade (0 toxic, 1 poor, 2 good) and its probability of not being toxic."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     grade = F.when(F.col("toxic") == 1, 0).when(F.col("toxic") == 0, 1 + F.col("quality"))
-    model = graded_quality.fit(docs.join(labels.select("doc_id", grade.alias("grade")), "doc_id"))
+    # The sample is drawn from the ratings, so only its texts are joined; its size is a parameter, so it can be broadcast.
+    rated = labels.select("doc_id", grade.alias("grade")).where("grade is not null").orderBy(F.xxhash64("doc_id"), "grade").limit(graded_quality.SAMPLE_TEXTS)
+    model = graded_quality.fit(docs.join(F.broadcast(rated), "doc_id"))
     return graded_quality.grade_texts(docs.select("doc_id", "text"), model).drop("text")
