@@ -48,16 +48,25 @@ def _hash() -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.col("doc_id").cast("long"), F.lit("mix")), 64 - LEVELS * LEVEL_BITS)
 
 
-def source_budgets(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0) -> DataFrame:
-    """``source``, ``source_size``, ``target``, ``rounds``, ``bucket``: one row per source of ``docs(doc_id, text, source, ...)``.
+def document_sizes(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``source``, ``size``: each row's number of words, written as a table so that texts are read once."""
+    saved = fresh_dir(docs.sparkSession, "document-sizes")
+    docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", words(F.col("text")).alias("size")).write.parquet(saved)
+    return docs.sparkSession.read.parquet(saved)
+
+
+def source_budgets(docs: DataFrame, **settings) -> DataFrame:
+    """``size_budgets`` of ``docs(doc_id, text, source, ...)``."""
+    return size_budgets(document_sizes(docs), **settings)
+
+
+def size_budgets(sizes: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0) -> DataFrame:
+    """``source``, ``source_size``, ``target``, ``rounds``, ``bucket``: one row per source of ``sizes(doc_id, source, size)``.
 
     A mix takes each document ``rounds`` times, and once more if its hash lies below ``bucket``.
     """
-    spark = docs.sparkSession
-    saved = fresh_dir(spark, "document-sizes")
-    docs.select("source", words(F.col("text")).alias("size"), _hash().alias("hash")).write.parquet(saved)
-    sizes = spark.read.parquet(saved)
-
+    spark = sizes.sparkSession
+    sizes = sizes.select("source", "size", _hash().alias("hash"))
     rounds = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     saved = fresh_dir(spark, "source-budgets")
     (source_targets(sizes, weights, share, most).withColumn("rounds", rounds.cast("int"))
@@ -96,8 +105,8 @@ def mix_sources(docs: DataFrame, **settings) -> DataFrame:
     """``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` for every row of ``docs(doc_id, text, source, ...)``.
 
     ``size`` counts the words (0 for a null text) and ``taken`` those that the mix takes, repeats
-    included.  ``settings`` are those of ``source_budgets``.
+    included.  ``settings`` are those of ``size_budgets``.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", "text")
-    mixed = with_copies(docs.select("doc_id", "source", words(F.col("text")).alias("size")), source_budgets(docs, **settings))
+    sizes = document_sizes(docs)
+    mixed = with_copies(sizes, size_budgets(sizes, **settings))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
