@@ -49,6 +49,29 @@ def test_versioned_batches_skip_replays(spark, tmp_path):
     assert {tuple(r) for r in read_current(spark, root).collect()} == EXPECTED
 
 
+def test_a_batch_rewrites_only_the_buckets_of_its_ids(spark, tmp_path):
+    root, fields = str(tmp_path / "table"), {"cnt": "cnt", "updated_at": "tick"}
+    store = spark.range(200).selectExpr("cast(id as string) id", "id cnt", "timestamp_seconds(0) updated_at", "cast(null as string) note")
+    write_version(store, root, 0, buckets=8)
+    before = set(read_current(spark, root).inputFiles())
+    latest = latest_update_per_id(spark.createDataFrame([("7", 99, T[5])], "id string, cnt long, tick timestamp"))
+    assert upsert_batch(spark, root, latest, 1, fields) == 1
+    after = read_current(spark, root)
+    assert len(before) == 8 and len(before & set(after.inputFiles())) == 7
+    assert {r.id: r.cnt for r in after.collect()} == {str(i): 99 if i == 7 else i for i in range(200)}
+    # A batch without updates writes no version.
+    assert upsert_batch(spark, root, latest.limit(0), 2, fields) == 1
+
+
+def test_an_empty_table_takes_its_first_rows_later(spark, tmp_path):
+    root, fields = str(tmp_path / "table"), {"cnt": "cnt", "updated_at": "tick"}
+    latest = latest_update_per_id(_updates(spark))
+    upsert_batch(spark, root, latest.limit(0), 1, fields, initial=_store(spark).limit(0))
+    assert read_current(spark, root).count() == 0
+    upsert_batch(spark, root, latest, 2, fields)
+    assert {tuple(r)[:2] for r in read_current(spark, root).collect()} == {("a", 3), ("b", 1), ("c", 0)}
+
+
 @pytest.mark.parametrize("n,sizes", [(0, []), (1, [1]), (199, [199]), (200, [200]), (201, [200, 1]), (450, [200, 200, 50])])
 def test_chunk_sizes(n, sizes):
     assert chunk_sizes(n) == sizes

@@ -8,7 +8,7 @@ an older batch after a newer one, changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticktally.session import fresh_dir
@@ -27,9 +27,7 @@ def latest_update_per_id(updates: DataFrame, key: str = "id", tick: str = "tick"
     map-side before the shuffle.
     """
     return (updates.groupBy(F.col(key).alias("id"))
-            .agg(F.max_by(F.struct(F.col(value).alias("cnt"), F.col(tick).alias("tick")), F.col(tick)).alias("u"),
-                 F.count(F.lit(1)).alias("updates"))
-            .select("id", "u.cnt", "u.tick", "updates"))
+            .agg(F.max_by(value, tick).alias("cnt"), F.max(tick).alias("tick"), F.count(F.lit(1)).alias("updates")))
 
 
 def apply_updates(table: DataFrame, latest: DataFrame, fields: dict[str, str], key: str = "id") -> DataFrame:
@@ -59,60 +57,94 @@ def check_no_conflicts(validation: DataFrame) -> None:
         raise ValueError("update stream holds conflicting counts for one id and tick; write stopped")
 
 
-# -- versioned table folders ------------------------------------------------------------
+# -- versioned tables -------------------------------------------------------------------
+#
+# Rows are dealt over buckets by a hash of their id.  A version writes only the buckets that it
+# changes, under ``data/version=N``, and then a small ``index/version=N`` that names the version in
+# which each bucket was last written.  Readers switch once the index holds ``_SUCCESS``.
 
-def _versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    jvm = spark.sparkContext._jvm
-    jsc = spark.sparkContext._jsc
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append((int(name.split("=", 1)[1]), st.getPath().toString()))
-    return sorted(out)
+#: Buckets of a new table.  A batch rewrites whole buckets, so large tables want more of them.
+BUCKETS = 32
+
+
+def _folder(root: str, part: str, version: int) -> str:
+    return f"{root.rstrip('/')}/{part}/version={version:020d}"
 
 
 def current_version(spark: SparkSession, root: str) -> int | None:
     """The newest committed version number of a versioned table, or None."""
-    v = _versions(spark, root)
-    return v[-1][0] if v else None
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    path = hadoop.Path(f"{root.rstrip('/')}/index")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    versions = sorted((int(f.getPath().getName().split("=", 1)[1]) for f in fs.listStatus(path)), reverse=True)
+    return next((v for v in versions if fs.exists(hadoop.Path(_folder(root, "index", v), "_SUCCESS"))), None)
+
+
+def _bucket(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def _held(spark: SparkSession, root: str, version: int) -> dict[int, int | None]:
+    """For each bucket, the version that holds its rows (None: it has none)."""
+    return dict(spark.read.parquet(_folder(root, "index", version)).select("bucket", "version").collect())
+
+
+def _read_buckets(spark: SparkSession, root: str, held: dict[int, int | None]) -> DataFrame:
+    empty = spark.read.parquet(f"{root.rstrip('/')}/empty")
+    folders = [f"{_folder(root, 'data', v)}/_bucket={b}" for b, v in held.items() if v is not None]
+    return spark.read.schema(empty.schema).parquet(*folders) if folders else empty
+
+
+def _write_buckets(df: DataFrame, root: str, version: int, key: str, held: dict[int, int | None]) -> None:
+    """Write the buckets that ``df`` has rows in, and an index in which they replace the ones in ``held``."""
+    spark, folder = df.sparkSession, _folder(root, "data", version)
+    dealt = df.withColumn("_bucket", _bucket(key, len(held)))
+    dealt.repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(folder)
+    written = spark.read.schema(dealt.schema).parquet(folder).select("_bucket").distinct().collect()
+    index = held | {r["_bucket"]: version for r in written}
+    spark.createDataFrame(list(index.items()), "bucket int, version long").coalesce(1).write.mode("overwrite").parquet(_folder(root, "index", version))
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest committed version of a versioned table (a folder with ``_SUCCESS``)."""
-    v = _versions(spark, root)
-    return spark.read.parquet(v[-1][1]) if v else None
+    """The newest committed version of a versioned table."""
+    version = current_version(spark, root)
+    return None if version is None else _read_buckets(spark, root, _held(spark, root, version))
 
 
-def write_version(df: DataFrame, root: str, version: int) -> str:
-    """Write ``df`` as version ``version``; readers switch once ``_SUCCESS`` exists."""
-    path = f"{root.rstrip('/')}/version={version:020d}"
-    df.write.mode("overwrite").parquet(path)
-    return path
+def write_version(df: DataFrame, root: str, version: int, key: str = "id", buckets: int = BUCKETS) -> None:
+    """Write the whole of ``df`` as version ``version``, in ``buckets`` buckets."""
+    df.limit(0).write.mode("overwrite").parquet(f"{root.rstrip('/')}/empty")
+    _write_buckets(df, root, version, key, dict.fromkeys(range(buckets)))
 
 
 def upsert_batch(spark: SparkSession, root: str, latest: DataFrame, batch_id: int,
                  fields: dict[str, str], initial: DataFrame | None = None, key: str = "id") -> int:
-    """Apply one batch of latest-per-id updates to a versioned table folder.
+    """Apply one batch of latest-per-id updates to a versioned table.
 
-    Batches run one after another and each writes a new version named by its
-    batch id.  A batch id at or below the committed version was applied
-    before and is skipped, so a replay after a failure is harmless.  Returns
-    the committed version.
+    Batches run one after another.  Each reads and writes only the buckets of its ids, as a version
+    named by its batch id; an empty batch writes none.  A batch id at or below the committed version
+    was applied before and is skipped, so a replay after a failure is harmless.  Returns the
+    committed version.
     """
-    cur = current_version(spark, root)
-    if cur is not None and batch_id <= cur:
-        return cur
-    table = read_current(spark, root)
-    if table is None:
+    version = current_version(spark, root)
+    if version is not None and batch_id <= version:
+        return version
+    if version is None:
         if initial is None:
             raise ValueError("no committed table version and no initial table given")
-        table = initial
-    write_version(apply_updates(table, latest, fields, key), root, batch_id)
+        write_version(apply_updates(initial, latest, fields, key), root, batch_id, key)
+        return batch_id
+    held = _held(spark, root, version)
+    saved = _folder(root, "updates", batch_id)
+    latest.withColumn("_bucket", _bucket(key, len(held))).write.mode("overwrite").parquet(saved)
+    latest = spark.read.parquet(saved)
+    touched = {r["_bucket"]: held[r["_bucket"]] for r in latest.select("_bucket").distinct().collect()}
+    if not touched:
+        return version
+    table = _read_buckets(spark, root, touched)
+    _write_buckets(apply_updates(table, latest, fields, key), root, batch_id, key, held)
     return batch_id
 
 
