@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ticktally.llm.language_crf import Words
 from ticktally.llm.samples import hashed_sample
-from ticktally.llm.shingles import mix
+from ticktally.llm.shingles import mix, text_blocks
 
 #: Rated texts that the regression learns from; a bound on the driver's work, whatever the corpus.
 SAMPLE_TEXTS = 4000
@@ -106,7 +106,8 @@ def grade_texts(docs: DataFrame, model: GradeModel | None, least: int = 1) -> Da
             if shared.value is None:
                 found = [pa.nulls(batch.num_rows, t) for t in (pa.float64(), pa.float64(), pa.bool_())]
             else:
-                tails = shared.value.tails(batch.column("text").to_pylist())
+                texts = batch.column("text").to_pylist()
+                tails = np.concatenate([shared.value.tails(block) for block in text_blocks(texts)] or [np.zeros((0, len(shared.value.thresholds)))])
                 tail = tails[:, least - 1]
                 found = [pa.array(tails.sum(1)), pa.array(tail), pa.array(tail >= 0.5)]
             yield pa.RecordBatch.from_arrays([*batch.columns, *found], names=[*batch.schema.names, "expected_grade", "tail_probability", "selected"])

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticktally.llm.samples import hashed_sample
-from ticktally.llm.shingles import mix, word_hashes
+from ticktally.llm.shingles import mix, text_blocks, word_hashes
 
 #: Labelled texts that the field learns from; a bound on the driver's work, whatever the corpus.
 SAMPLE_TEXTS = 1000
@@ -219,7 +219,7 @@ def identify(docs: DataFrame, field: Field | None) -> DataFrame:
             texts = batch.column("text").to_pylist()
             named, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
             if shared.value is not None:
-                shares = text_shares(shared.value, texts)
+                shares = np.concatenate([text_shares(shared.value, block) for block in text_blocks(texts)] or [np.zeros((0, len(shared.value.languages)))])
                 read = np.array([bool(t and _LETTER.search(t)) for t in texts], bool)
                 named[read] = np.array(shared.value.languages, object)[shares.argmax(axis=1)[read]]
                 score[read] = shares.max(axis=1)[read]

@@ -61,6 +61,19 @@ def _batches(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
         yield batch
 
 
+def text_blocks(texts: list[str | None], characters: int = 1 << 21) -> Iterator[list[str | None]]:
+    """``texts`` in order, in lists that end once they hold ``characters``: a bound on a task's memory, up to one text."""
+    block, size = [], 0
+    for text in texts:
+        block.append(text)
+        size += len(text or "")
+        if size >= characters:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
+
+
 def shingle_sets(texts: Iterable[str | None], width: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
     """Each text's distinct shingle hashes, in ascending order.
 
