@@ -205,6 +205,15 @@ def text_shares(field: Field, texts: list[str | None]) -> np.ndarray:
     return out / np.maximum(out.sum(axis=1, keepdims=True), 1e-300)
 
 
+def batch_shares(field: Field, texts: list[str | None]) -> np.ndarray:
+    """``text_shares`` in blocks of bounded size; texts of like length share a block, and so the steps along them."""
+    order = sorted(range(len(texts)), key=lambda i: len(texts[i] or ""))
+    out = np.zeros((len(texts), len(field.languages)))
+    if texts:
+        out[order] = np.concatenate([text_shares(field, block) for block in text_blocks([texts[i] for i in order])])
+    return out
+
+
 def identify(docs: DataFrame, field: Field | None) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` (its share, 0 to 1); only ``text`` is read.
 
@@ -219,7 +228,7 @@ def identify(docs: DataFrame, field: Field | None) -> DataFrame:
             texts = batch.column("text").to_pylist()
             named, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
             if shared.value is not None:
-                shares = np.concatenate([text_shares(shared.value, block) for block in text_blocks(texts)] or [np.zeros((0, len(shared.value.languages)))])
+                shares = batch_shares(shared.value, texts)
                 read = np.array([bool(t and _LETTER.search(t)) for t in texts], bool)
                 named[read] = np.array(shared.value.languages, object)[shares.argmax(axis=1)[read]]
                 score[read] = shares.max(axis=1)[read]
