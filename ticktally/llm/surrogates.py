@@ -31,7 +31,7 @@ CLASSES = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àáâãäåèéêë
            "αεηιοουω", "βγδζθκλμνξπρστφχψ")
 _CLASS = {c: group for group in CLASSES for c in group}
 _CLASS |= {c.upper(): group.upper() for group in CLASSES for c in group if len(c.upper()) == 1 and len(group.upper()) == len(group)}
-_HEX = "0123456789abcdef"
+_HEX = {c: group for group in ("0123456789", "abcdef") for c in group}
 
 _NAME = re.compile(r"\b(?P<title>" + "|".join(TITLES) + r")(?P<gap>\.? )(?P<name>[^\W\d_]+(?:[ -](?=[^\W\d_a-zа-я])[^\W\d_]+)?)")
 _EMAIL = re.compile(r"[\w.+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -39,13 +39,14 @@ _NUMBERS = re.compile(
     r"(?<![\w.])(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?![\w]|\.\d)"
     r"|(?P<phone>\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d[\d -]{4,13}\d)(?!\w)"
     r"|(?<!\w)(?P<phone2>\(\d{3}\) ?\d{3}-\d{4})(?!\w)"
+    r"|(?<!\w)(?:(?<!\d[.-])|(?<=\b1-))(?P<phone22>\d{3}-\d{3}-\d{4})(?!\w|-\d)"
     r"|(?<![\w-])(?P<ssn>\d{3}-\d{2}-\d{4})(?![\w-])"
+    r"|(?<!\w)(?P<secret>(?=[0-9a-fA-F]*\d)[0-9a-fA-F]{32,})(?!\w)"
     r"|(?<!\w)(?P<iban>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?!\w)"
     r"|(?<!\w)(?P<card>\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{13,19})(?!\w)"
-    r"|(?<!\w)(?P<secret>(?=[0-9a-f]*\d)[0-9a-f]{32,})(?!\w)"
     r"|(?<!\w)(?P<number>\d{9,12})(?!\w)")
 #: What every match of _NUMBERS holds; most texts hold none of it.
-_DIGITS = re.compile(r"\d(?:[ ().-]{0,2}\d){3}|[0-9a-f]{32}|[A-Z]{2}\d\d")
+_DIGITS = re.compile(r"\d(?:[ ().-]{0,2}\d){3}|[0-9a-fA-F]{32}|[A-Z]{2}\d\d")
 
 
 class Surrogates:
@@ -139,7 +140,11 @@ class Surrogates:
             return text[:2] + self.same_format(text[2:], kind + text[:2])
         if kind == "card":
             return self._card(text)
-        return self.same_format(text, kind, dict.fromkeys(_HEX, _HEX) if kind == "secret" else _CLASS)
+        if kind == "secret":
+            # The same secret in capitals gets the same surrogate in capitals.
+            made = self.same_format(text.lower(), kind, _HEX)
+            return "".join(m.upper() if c.isupper() else m for c, m in zip(text, made))
+        return self.same_format(text, kind)
 
     def rewrite(self, text: str | None) -> tuple[str | None, list[tuple[str, str, str]]]:
         """The text with all entities replaced, and each one's kind, original and surrogate."""
