@@ -17,11 +17,13 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticktally.llm.samples import hashed_sample
+from ticktally.llm.samples import hashed_sample_of_each
 from ticktally.llm.shingles import mix, text_blocks, word_hashes
 
 #: Labelled texts that the field learns from; a bound on the driver's work, whatever the corpus.
 SAMPLE_TEXTS = 1000
+#: Their total size; a bound on the driver's memory, however long the texts are.
+SAMPLE_BYTES = 8_000_000
 FEATURE_BITS = 18
 ORDERS = (2, 3, 4)
 UNKNOWN = "und"
@@ -179,9 +181,12 @@ def train(texts: list[str], labels: list[str], passes: int = 20, seed: int = 7)
 
 
 def fit(docs: DataFrame, learn: Column, sample_texts: int = SAMPLE_TEXTS) -> Field | None:
-    """A field from at most ``sample_texts`` labelled rows of ``docs(doc_id, text, lang)``, chosen by a hash of the id."""
-    labelled = docs.where(learn & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    rows = hashed_sample(labelled.select("doc_id", "text", "lang"), sample_texts, "language")
+    """A field from about ``sample_texts`` labelled rows of ``docs(doc_id, text, lang)``, with every language that has a letter.
+
+    Each language gives the same number of texts, chosen by hash, or all if it has fewer.
+    """
+    labelled = docs.where(learn & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    rows = hashed_sample_of_each(labelled.select("doc_id", "text", "lang"), "lang", sample_texts, SAMPLE_BYTES, "language")
     return train([r.text for r in rows], [r.lang for r in rows]) if rows else None
 
 
