@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticktally.llm import context_tree, graded_quality, jaccard_join, language_crf, mixing, multi_index, packing, surrogates, voronoi_search
+from ticktally.llm import context_tree, graded_quality, jaccard_join, language_crf, mixing, multi_index, packing, surrogates, target_resampling, token_files, voronoi_search
+from ticktally.session import fresh_dir
 from ticktally.sources.tables import read_table
 
 
@@ -79,3 +80,19 @@ def text_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     rated = labels.select("doc_id", grade.alias("grade")).where("grade is not null").orderBy(F.xxhash64("doc_id"), "grade").limit(graded_quality.SAMPLE_TEXTS)
     model = graded_quality.fit(docs.join(F.broadcast(rated), "doc_id"))
     return graded_quality.grade_texts(docs.select("doc_id", "text"), model).drop("text")
+
+
+def texts_towards_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's importance for texts like those of ``benchmark``, and the rank of the tenth that is drawn."""
+    return target_resampling.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def token_offsets(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Where each document's tokens stand in the corpus's token files, read back from them.
+
+    ``tokenizer_file`` is a tokenizer's JSON file; by default ``word_bpe_49k.json`` in ``TOKENIZER_DIR``.
+    """
+    folder = fresh_dir(spark, "token-files")
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    files = token_files.write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer_file)
+    return token_files.read_token_files(spark, folder, files).drop("ids")
