@@ -31,7 +31,7 @@ def docs(spark):
         words = [rng.choice(vocabulary) for _ in range(rng.randint(5, 120))]
         unit = words[-rng.randint(1, 9):]
         texts.append(" ".join(words + unit * rng.randint(0, 6)))
-    texts += ["", None, " \t\n\v\f\r ", "one", "la " * 20_000, "A b  A b <|endoftext|>x It's 3rd", texts[0], texts[0]]
+    texts += ["", None, " \t\n\v\f\r ", "one", "la " * 20_000, "A b  A b <|endoftext|>x It's 3rd \x01 a\x01b \x01\x01 Ab.?! ab,x \x1f.\u00a0É'S ab.'s ab", texts[0], texts[0]]
     rows = [(i - 5, t) for i, t in enumerate(texts)] + [(None, "no id " * 7), (None, None), (7, texts[1]), (7, texts[1])]
     extra = {n: F.lit("made") for n in ("runs", "collapsed", "score", "rank", "features", "ids", "file", "width", "lang")}
     return spark.createDataFrame(rows, DOCS).withColumns(extra).repartition(5)

@@ -70,7 +70,7 @@ class FeatureBuckets(dict):
         if len(self) > _CACHE_FEATURES:
             self.clear()
         texts = list(texts)
-        new = list(set().union(*texts).difference(self))
+        new = [feature for feature in set().union(*texts) if feature not in self]
         self.update(zip(new, (crc32_all(new) % self.buckets).tolist()))
         return [np.fromiter(map(self.__getitem__, features), np.int32, len(features)) for features in texts]
 

@@ -11,6 +11,7 @@ A table of documents becomes a folder of such files in ascending order of the do
 
 from __future__ import annotations
 
+import os
 import struct
 from collections.abc import Iterable, Iterator
 
@@ -19,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ticktally.llm.shingles import text_blocks
 from ticktally.session import fresh_dir
 
 MAGIC = b"TTOK"
@@ -29,7 +31,12 @@ _SELECT_EVERY = 256
 END_ID = 2
 #: Token ids after which a file ends; a document is never split.
 FILE_IDS = 8_000_000
-_CACHE_PARTS = 500_000
+#: Bytes of text that one task encodes and writes.
+_TASK_BYTES = 32 << 20
+_CACHE_PARTS = 800_000
+_TOGETHER = 200
+_MARK = b"\x01"
+_CLOSING = b".,;:!?"
 
 
 def encode_ascending(values: np.ndarray) -> bytes:
@@ -122,52 +129,82 @@ class TokenFile:
 
 
 class Encoder(dict):
-    """Token ids of texts, as packed bytes.  The tokenizer never joins text across a space, so each part between spaces is encoded once."""
+    """Token ids, as packed bytes, of the parts between ASCII white space that texts had so far.
+
+    It suits byte-level BPE tokenizers that work on lower case and drop white space: these never join
+    text across it.  A part that is a word and closing marks has the ids of the word in lower case and
+    those of the marks.  New parts are encoded together, with a mark between them that none of them holds.
+    """
 
     def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer
-        self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+        # Spark already runs one task for each core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer, self._plain = Tokenizer.from_file(tokenizer_file), Tokenizer.from_file(tokenizer_file)
+        # Lower-case ASCII words need no normalizing and no search for word bounds.
+        self._plain.normalizer = normalizers.Sequence([])
+        self._plain.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.width = 2 if self._tokenizer.get_vocab_size() <= 1 << 16 else 4
+        (self._mark,) = self._tokenizer.encode(_MARK.decode(), add_special_tokens=False).ids
 
     def packed(self, ids: list[int]) -> bytes:
         return np.array(ids, f"<u{self.width}").tobytes()
 
-    def __missing__(self, part: str) -> bytes:
+    def _learn_together(self, tokenizer, parts: list[bytes]) -> None:
+        groups = [parts[i:i + _TOGETHER] for i in range(0, len(parts), _TOGETHER)]
+        joined = [(b" " + _MARK + b" ").join(g).decode() for g in groups]
+        for group, found in zip(groups, tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
+            ids = np.array(found.ids, f"<u{self.width}")
+            marks, data = (np.flatnonzero(ids == self._mark) * self.width).tolist(), ids.tobytes()
+            self.update(zip(group, [data[i:j] for i, j in zip([0, *(m + self.width for m in marks)], [*marks, len(data)])]))
+
+    def _learn(self, parts: Iterable[bytes]) -> None:
+        closed, words, others = [], set(), set()
+        for part in parts:
+            word = part.rstrip(_CLOSING)
+            if word.isalpha():
+                small, marks = word.lower(), part[len(word):]
+                closed.append((part, small, marks))
+                words.add(small)
+                others.add(marks)
+            elif _MARK in part:
+                self[part] = self.packed(self._tokenizer.encode(part.decode(), add_special_tokens=False).ids)
+            else:
+                others.add(part)
+        self._learn_together(self._plain, [w for w in words if w not in self])
+        self._learn_together(self._tokenizer, [p for p in others if p not in self])
+        self.update([(part, self[word] + self[marks]) for part, word, marks in closed])
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The token ids of each text, ``width`` bytes each."""
         if len(self) >= _CACHE_PARTS:
             self.clear()
-        self[part] = ids = self.packed(self._tokenizer.encode(part, add_special_tokens=False).ids)
-        return ids
+        split = [(text or "").encode().split() for text in texts]
+        self._learn([part for part in set().union(*split) if part not in self])
+        return [b"".join(map(self.__getitem__, parts)) for parts in split]
 
-    def ids(self, text: str | None) -> bytes:
-        return b"".join([self[part] for part in (text or "").split(" ")])
 
+_encoders: dict[str, Encoder] = {}
 
-def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID) -> DataFrame:
-    """``doc_id``, ``width`` and ``ids``: each row's token ids and an end id, ``width`` bytes each."""
-    def encode(batches):
-        encoder = Encoder(tokenizer_file)
-        end = encoder.packed([end_id])
-        for batch in batches:
-            ids = [encoder.ids(text) + end for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([encoder.width] * len(ids), pa.int32()), pa.array(ids, pa.large_binary()).cast(pa.binary())],
-                                             names=["doc_id", "width", "ids"])
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(encode, "doc_id long, width int, ids binary")
-
-
-def _files(batches: Iterable[pa.RecordBatch], most_ids: int) -> Iterator[tuple[int, bytes]]:
-    """The number of token ids and the content of each file of a sorted partition."""
-    doc_ids, tokens, held, least, width = [], [], 0, None, 0
-    for batch in batches:
-        for doc_id, width, ids in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "width", "ids"))):
-            # Ids in a file are kept as differences that fit a signed integer.
-            if held >= most_ids or (least is not None and doc_id - least >= 1 << 62):
-                yield held, encode_file(doc_ids, tokens, width)
-                doc_ids, tokens, held, least = [], [], 0, None
-            least = doc_id if least is None else least
-            doc_ids.append(doc_id)
-            tokens.append(ids)
-            held += len(ids) // width
+
+def _encoder(tokenizer_file: str) -> Encoder:
+    if tokenizer_file not in _encoders:
+        _encoders[tokenizer_file] = Encoder(tokenizer_file)
+    return _encoders[tokenizer_file]
+
+
+def _files(documents: Iterable[tuple[int | None, bytes]], width: int, most_ids: int) -> Iterator[tuple[int, bytes]]:
+    """The number of token ids and the content of each file of documents in ascending order."""
+    doc_ids, tokens, held, least = [], [], 0, None
+    for doc_id, ids in documents:
+        # Ids in a file are kept as differences that fit a signed integer.
+        if held >= most_ids or (least is not None and doc_id - least >= 1 << 62):
+            yield held, encode_file(doc_ids, tokens, width)
+            doc_ids, tokens, held, least = [], [], 0, None
+        least = doc_id if least is None else least
+        doc_ids.append(doc_id)
+        tokens.append(ids)
+        held += len(ids) // width
     if doc_ids:
         yield held, encode_file(doc_ids, tokens, width)
 
@@ -180,30 +217,34 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     can write to.  A task that runs again writes files of other names, and only files in the returned
     list count.
     """
-    spark = docs.sparkSession
-    saved, listed = fresh_dir(spark, "token-ids"), fresh_dir(spark, "token-file-list")
-    tokenized(docs, tokenizer_file, end_id).write.parquet(saved)
-    rows = spark.read.parquet(saved)
-    total = rows.agg(F.sum(F.octet_length("ids") / F.col("width"))).first()[0] or 0
-    parts = max(1, -(-int(total) // file_ids))
+    spark, listed = docs.sparkSession, fresh_dir(docs.sparkSession, "token-file-list")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
     def write(batches):
         from pyarrow.fs import FileSystem
         from pyspark import TaskContext
-        task = TaskContext.get()
+        task, encoder = TaskContext.get(), _encoder(tokenizer_file)
+        end = encoder.packed([end_id])
         system, root = FileSystem.from_uri(folder)
         system.create_dir(root, recursive=True)
-        names, sizes = [], []
-        for number, (n, content) in enumerate(_files(batches, file_ids)):
+
+        def documents():
+            for batch in batches:
+                doc_ids = iter(batch.column("doc_id").to_pylist())
+                for texts in text_blocks(batch.column("text").to_pylist(), 1 << 20):
+                    for ids in encoder.encode(texts):
+                        yield next(doc_ids), ids + end
+
+        for number, (n, content) in enumerate(_files(documents(), encoder.width, file_ids)):
             name = f"tokens-{task.partitionId():06d}-{number:06d}-{task.taskAttemptId()}.bin"
             with system.open_output_stream(f"{root}/{name}") as out:
                 out.write(content)
-            names.append(name)
-            sizes.append(n)
-        yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(sizes, pa.int64())], names=["file", "n_tokens"])
+            yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([n], pa.int64())], names=["file", "n_tokens"])
 
-    ordered = rows.repartitionByRange(parts, F.col("doc_id").asc_nulls_first()).sortWithinPartitions(F.col("doc_id").asc_nulls_first(), F.crc32("ids"))
-    ordered.mapInArrow(write, "file string, n_tokens long").write.parquet(listed)
+    # Rows that share an id are ordered, and dealt over tasks, by their texts.
+    order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("text")]
+    rows.repartitionByRange(-(-size // _TASK_BYTES) or 1, *order).sortWithinPartitions(*order).mapInArrow(write, "file string, n_tokens long").write.parquet(listed)
     before = F.sum("n_tokens").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1))
     return spark.read.parquet(listed).select("file", F.coalesce(before, F.lit(0)).alias("first_token"), "n_tokens")
 
