@@ -61,7 +61,7 @@ def _batches(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
         yield batch
 
 
-def text_blocks(texts: list[str | None], characters: int = 1 << 21) -> Iterator[list[str | None]]:
+def text_blocks(texts: Iterable[str | None], characters: int = 1 << 21) -> Iterator[list[str | None]]:
     """``texts`` in order, in lists that end once they hold ``characters``: a bound on a task's memory, up to one text."""
     block, size = [], 0
     for text in texts:

@@ -30,10 +30,10 @@ _SEQUENCE = struct.Struct("<QB")
 _SELECT_EVERY = 256
 END_ID = 2
 #: Token ids after which a file ends; a document is never split.
-FILE_IDS = 8_000_000
+FILE_IDS = 4_000_000
 #: Bytes of text that one task encodes and writes.
 _TASK_BYTES = 32 << 20
-_CACHE_PARTS = 800_000
+_CACHE_PARTS = 400_000
 _TOGETHER = 200
 _MARK = b"\x01"
 _CLOSING = b".,;:!?"
@@ -137,12 +137,12 @@ class Encoder(dict):
     """
 
     def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+        from tokenizers import Tokenizer, pre_tokenizers
         # Spark already runs one task for each core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer, self._plain = Tokenizer.from_file(tokenizer_file), Tokenizer.from_file(tokenizer_file)
+        self._tokenizer = Tokenizer.from_file(tokenizer_file)
         # Lower-case ASCII words need no normalizing and no search for word bounds.
-        self._plain.normalizer = normalizers.Sequence([])
+        self._plain = Tokenizer(self._tokenizer.model)
         self._plain.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.width = 2 if self._tokenizer.get_vocab_size() <= 1 << 16 else 4
         (self._mark,) = self._tokenizer.encode(_MARK.decode(), add_special_tokens=False).ids
@@ -232,7 +232,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         def documents():
             for batch in batches:
                 doc_ids = iter(batch.column("doc_id").to_pylist())
-                for texts in text_blocks(batch.column("text").to_pylist(), 1 << 20):
+                for texts in text_blocks((text.as_py() for text in batch.column("text")), 1 << 20):
                     for ids in encoder.encode(texts):
                         yield next(doc_ids), ids + end
 
