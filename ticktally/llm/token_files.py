@@ -12,6 +12,7 @@ A table of documents becomes a folder of such files in ascending order of the do
 from __future__ import annotations
 
 import os
+import re
 import struct
 from collections.abc import Iterable, Iterator
 
@@ -33,10 +34,11 @@ END_ID = 2
 FILE_IDS = 4_000_000
 #: Bytes of text that one task encodes and writes.
 _TASK_BYTES = 32 << 20
-_CACHE_PARTS = 400_000
+_CACHE_PARTS = 600_000
 _TOGETHER = 200
 _MARK = b"\x01"
-_CLOSING = b".,;:!?"
+# A word of letters up to U+00FF, which no normalizing joins or splits, and ASCII marks other than an apostrophe.
+_WORD_AND_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)").fullmatch
 
 
 def encode_ascending(values: np.ndarray) -> bytes:
@@ -141,7 +143,7 @@ class Encoder(dict):
         # Spark already runs one task for each core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        # Lower-case ASCII words need no normalizing and no search for word bounds.
+        # Lower-case words need no normalizing and no search for word bounds.
         self._plain = Tokenizer(self._tokenizer.model)
         self._plain.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.width = 2 if self._tokenizer.get_vocab_size() <= 1 << 16 else 4
@@ -161,11 +163,11 @@ class Encoder(dict):
     def _learn(self, parts: Iterable[bytes]) -> None:
         closed, words, others = [], set(), set()
         for part in parts:
-            word = part.rstrip(_CLOSING)
-            if word.isalpha():
-                small, marks = word.lower(), part[len(word):]
-                closed.append((part, small, marks))
-                words.add(small)
+            found = _WORD_AND_MARKS(part.decode())
+            if found:
+                word, marks = found[1].lower().encode(), found[2].encode()
+                closed.append((part, word, marks))
+                words.add(word)
                 others.add(marks)
             elif _MARK in part:
                 self[part] = self.packed(self._tokenizer.encode(part.decode(), add_special_tokens=False).ids)
