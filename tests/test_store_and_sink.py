@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from ticktally.operators.sinks import BulkWriteError, bulk_lines, chunk_sizes, send_bulk, send_partition
-from ticktally.operators.upsert import apply_updates, latest_update_per_id, read_current, upsert_batch, write_version
+from ticktally.operators.upsert import DOCUMENT_SCHEMA, ResultStore, apply_updates, latest_update_per_id
 
 T = [datetime(2024, 1, 1, 0, 0, s) for s in range(11)]
 
@@ -38,38 +38,54 @@ def test_upsert_twice_changes_nothing(spark):
     assert {tuple(r) for r in apply_updates(once, empty, {"cnt": "cnt", "updated_at": "tick"}).collect()} == EXPECTED
 
 
-def test_versioned_batches_skip_replays(spark, tmp_path):
-    root = str(tmp_path / "table")
-    write_version(_store(spark), root, 0)
+FIELDS = {"cnt": "cnt", "updated_at": "tick"}
+
+
+def test_a_repeated_batch_changes_nothing(spark, tmp_path):
+    store = ResultStore(spark, str(tmp_path / "table"), DOCUMENT_SCHEMA)
+    store.write(_store(spark))
     latest = latest_update_per_id(_updates(spark))
-    assert upsert_batch(spark, root, latest, 1, {"cnt": "cnt", "updated_at": "tick"}) == 1
-    # Replaying batch 1 with other data is skipped: it was committed.
-    other = latest_update_per_id(spark.createDataFrame([("a", 99, T[5])], "id string, cnt long, tick timestamp"))
-    assert upsert_batch(spark, root, other, 1, {"cnt": "cnt", "updated_at": "tick"}) == 1
-    assert {tuple(r) for r in read_current(spark, root).collect()} == EXPECTED
+    applied = store.upsert(latest, FIELDS)
+    assert {(r.id, r.found, r.was_cnt, r.cnt) for r in applied.collect()} == {("a", True, 1, 3), ("b", False, None, 1), ("c", True, 1, 0)}
+    store.upsert(latest, FIELDS)
+    assert {tuple(r) for r in store.read().collect()} == EXPECTED
+
+
+def test_a_stopped_batch_is_finished(spark, tmp_path):
+    store = ResultStore(spark, str(tmp_path / "table"), DOCUMENT_SCHEMA)
+    store.recover()
+    store.write(_store(spark))
+    store.upsert(latest_update_per_id(_updates(spark)), FIELDS)
+    # A made-up stop: a bucket that was being replaced has lost its documents.
+    bucket = spark.read.parquet(f"{store.root}/documents").where("id = 'a'").first()["bucket"]
+    (tmp_path / "table" / "documents" / f"bucket={bucket}").rename(tmp_path / "lost")
+    assert store.read().where("id = 'a'").count() == 0
+    store.recover()
+    assert {tuple(r) for r in store.read().collect()} == EXPECTED
 
 
 def test_a_batch_rewrites_only_the_buckets_of_its_ids(spark, tmp_path):
-    root, fields = str(tmp_path / "table"), {"cnt": "cnt", "updated_at": "tick"}
-    store = spark.range(200).selectExpr("cast(id as string) id", "id cnt", "timestamp_seconds(0) updated_at", "cast(null as string) note")
-    write_version(store, root, 0, buckets=8)
-    before = set(read_current(spark, root).inputFiles())
+    store = ResultStore(spark, str(tmp_path / "table"), DOCUMENT_SCHEMA, buckets=8)
+    store.write(spark.range(200).selectExpr("cast(id as string) id", "id cnt", "timestamp_seconds(0) updated_at", "cast(null as string) note"))
+    before = set(store.read().inputFiles())
     latest = latest_update_per_id(spark.createDataFrame([("7", 99, T[5])], "id string, cnt long, tick timestamp"))
-    assert upsert_batch(spark, root, latest, 1, fields) == 1
-    after = read_current(spark, root)
-    assert len(before) == 8 and len(before & set(after.inputFiles())) == 7
-    assert {r.id: r.cnt for r in after.collect()} == {str(i): 99 if i == 7 else i for i in range(200)}
-    # A batch without updates writes no version.
-    assert upsert_batch(spark, root, latest.limit(0), 2, fields) == 1
+    store.upsert(latest, FIELDS)
+    after = set(store.read().inputFiles())
+    assert len(before) == 8 and len(before & after) == 7 and len(after) == 8
+    assert {r.id: r.cnt for r in store.read().collect()} == {str(i): 99 if i == 7 else i for i in range(200)}
+    # A batch without updates writes nothing.
+    assert store.upsert(latest.limit(0), FIELDS).count() == 0
+    assert set(store.read().inputFiles()) == after
 
 
 def test_an_empty_table_takes_its_first_rows_later(spark, tmp_path):
-    root, fields = str(tmp_path / "table"), {"cnt": "cnt", "updated_at": "tick"}
+    store = ResultStore(spark, str(tmp_path / "table"), DOCUMENT_SCHEMA)
+    store.write(_store(spark).limit(0))
     latest = latest_update_per_id(_updates(spark))
-    upsert_batch(spark, root, latest.limit(0), 1, fields, initial=_store(spark).limit(0))
-    assert read_current(spark, root).count() == 0
-    upsert_batch(spark, root, latest, 2, fields)
-    assert {tuple(r)[:2] for r in read_current(spark, root).collect()} == {("a", 3), ("b", 1), ("c", 0)}
+    store.upsert(latest.limit(0), FIELDS)
+    assert store.read().count() == 0
+    store.upsert(latest, FIELDS)
+    assert {tuple(r)[:2] for r in store.read().collect()} == {("a", 3), ("b", 1), ("c", 0)}
 
 
 @pytest.mark.parametrize("n,sizes", [(0, []), (1, [1]), (199, [199]), (200, [200]), (201, [200, 1]), (450, [200, 200, 50])])

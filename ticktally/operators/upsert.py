@@ -8,10 +8,16 @@ an older batch after a newer one, changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ticktally.session import fresh_dir
+#: A document of the result store.
+DOCUMENT_SCHEMA = T.StructType([
+    T.StructField("id", T.StringType()), T.StructField("cnt", T.LongType()),
+    T.StructField("updated_at", T.TimestampType()), T.StructField("note", T.StringType()),
+])
 
 
 def clean_updates(updates: DataFrame, key: str = "id") -> DataFrame:
@@ -57,97 +63,71 @@ def check_no_conflicts(validation: DataFrame) -> None:
         raise ValueError("update stream holds conflicting counts for one id and tick; write stopped")
 
 
-# -- versioned tables -------------------------------------------------------------------
-#
-# Rows are dealt over buckets by a hash of their id.  A version writes only the buckets that it
-# changes, under ``data/version=N``, and then a small ``index/version=N`` that names the version in
-# which each bucket was last written.  Readers switch once the index holds ``_SUCCESS``.
-
 #: Buckets of a new table.  A batch rewrites whole buckets, so large tables want more of them.
 BUCKETS = 32
 
 
-def _folder(root: str, part: str, version: int) -> str:
-    return f"{root.rstrip('/')}/{part}/version={version:020d}"
-
-
-def current_version(spark: SparkSession, root: str) -> int | None:
-    """The newest committed version number of a versioned table, or None."""
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    path = hadoop.Path(f"{root.rstrip('/')}/index")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    versions = sorted((int(f.getPath().getName().split("=", 1)[1]) for f in fs.listStatus(path)), reverse=True)
-    return next((v for v in versions if fs.exists(hadoop.Path(_folder(root, "index", v), "_SUCCESS"))), None)
-
-
-def _bucket(key: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
-def _held(spark: SparkSession, root: str, version: int) -> dict[int, int | None]:
-    """For each bucket, the version that holds its rows (None: it has none)."""
-    return dict(spark.read.parquet(_folder(root, "index", version)).select("bucket", "version").collect())
-
-
-def _read_buckets(spark: SparkSession, root: str, held: dict[int, int | None]) -> DataFrame:
-    empty = spark.read.parquet(f"{root.rstrip('/')}/empty")
-    folders = [f"{_folder(root, 'data', v)}/_bucket={b}" for b, v in held.items() if v is not None]
-    return spark.read.schema(empty.schema).parquet(*folders) if folders else empty
+class ResultStore:
+    """A table of one document per id, kept as Parquet folders by a hash of the id.
 
-
-def _write_buckets(df: DataFrame, root: str, version: int, key: str, held: dict[int, int | None]) -> None:
-    """Write the buckets that ``df`` has rows in, and an index in which they replace the ones in ``held``."""
-    spark, folder = df.sparkSession, _folder(root, "data", version)
-    dealt = df.withColumn("_bucket", _bucket(key, len(held)))
-    dealt.repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(folder)
-    written = spark.read.schema(dealt.schema).parquet(folder).select("_bucket").distinct().collect()
-    index = held | {r["_bucket"]: version for r in written}
-    spark.createDataFrame(list(index.items()), "bucket int, version long").coalesce(1).write.mode("overwrite").parquet(_folder(root, "index", version))
-
-
-def read_current(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest committed version of a versioned table."""
-    version = current_version(spark, root)
-    return None if version is None else _read_buckets(spark, root, _held(spark, root, version))
-
-
-def write_version(df: DataFrame, root: str, version: int, key: str = "id", buckets: int = BUCKETS) -> None:
-    """Write the whole of ``df`` as version ``version``, in ``buckets`` buckets."""
-    df.limit(0).write.mode("overwrite").parquet(f"{root.rstrip('/')}/empty")
-    _write_buckets(df, root, version, key, dict.fromkeys(range(buckets)))
-
-
-def upsert_batch(spark: SparkSession, root: str, latest: DataFrame, batch_id: int,
-                 fields: dict[str, str], initial: DataFrame | None = None, key: str = "id") -> int:
-    """Apply one batch of latest-per-id updates to a versioned table.
-
-    Batches run one after another.  Each reads and writes only the buckets of its ids, as a version
-    named by its batch id; an empty batch writes none.  A batch id at or below the committed version
-    was applied before and is skipped, so a replay after a failure is harmless.  Returns the
-    committed version.
+    A batch reads and rewrites only the buckets of its ids, and Spark's dynamic partition overwrite
+    removes the files that it replaces.  ``buckets`` is fixed once the table is written.  Batches run one
+    after another; after a failure, call :meth:`recover` and apply the batch again, which gives the same
+    documents.
     """
-    version = current_version(spark, root)
-    if version is not None and batch_id <= version:
-        return version
-    if version is None:
-        if initial is None:
-            raise ValueError("no committed table version and no initial table given")
-        write_version(apply_updates(initial, latest, fields, key), root, batch_id, key)
-        return batch_id
-    held = _held(spark, root, version)
-    saved = _folder(root, "updates", batch_id)
-    latest.withColumn("_bucket", _bucket(key, len(held))).write.mode("overwrite").parquet(saved)
-    latest = spark.read.parquet(saved)
-    touched = {r["_bucket"]: held[r["_bucket"]] for r in latest.select("_bucket").distinct().collect()}
-    if not touched:
-        return version
-    table = _read_buckets(spark, root, touched)
-    _write_buckets(apply_updates(table, latest, fields, key), root, batch_id, key, held)
-    return batch_id
-
-
-def new_table_root(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for a versioned table in the work area."""
-    return fresh_dir(spark, purpose)
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str = "id", buckets: int = BUCKETS):
+        self.spark, self.root, self.schema, self.key, self.buckets = spark, root.rstrip("/"), schema, key, buckets
+
+    def _stored(self) -> DataFrame:
+        return self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField("bucket", T.IntegerType())])).parquet(f"{self.root}/documents")
+
+    def _bucketed(self, rows: DataFrame, key: str) -> DataFrame:
+        return rows.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int"))
+
+    def read(self) -> DataFrame:
+        """All documents."""
+        return self._stored().drop("bucket")
+
+    def _overwrite(self, rows: DataFrame, mode: str) -> None:
+        # The hint gives each bucket as many tasks as its size calls for.
+        (rows.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", mode)
+         .partitionBy("bucket").parquet(f"{self.root}/documents"))
+
+    def write(self, docs: DataFrame) -> None:
+        """Make ``docs`` the whole table."""
+        rows = self._bucketed(docs.select(*self.schema.fieldNames()), self.key)
+        self._overwrite(rows, "static")
+        rows.limit(0).write.mode("overwrite").parquet(f"{self.root}/merged")
+
+    def recover(self) -> None:
+        """Finish a batch that was stopped while its buckets were being replaced."""
+        schema = T.StructType([*self.schema.fields, T.StructField("bucket", T.IntegerType())])
+        try:
+            merged = self.spark.read.schema(schema).parquet(f"{self.root}/merged")
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return
+        self._overwrite(merged, "dynamic")
+
+    def upsert(self, latest: DataFrame, fields: dict[str, str]) -> DataFrame:
+        """Apply one update per id (see ``apply_updates``); returns what was applied.
+
+        The result has ``id``, ``found`` (the store had the id) and, for each updated field, its value
+        before as ``was_<field>``.  It can be read until the next batch.  An empty batch writes nothing.
+        """
+        updates, merged = f"{self.root}/updates", f"{self.root}/merged"
+        self._bucketed(latest.select(F.col("id").alias(self.key), *set(fields.values())), self.key).write.mode("overwrite").parquet(updates)
+        latest = self.spark.read.parquet(updates)
+        touched = [r["bucket"] for r in latest.select("bucket").distinct().collect()]
+        old = self._stored().where(F.col("bucket").isin(touched))
+        kept = old.select(*self.schema.fieldNames(), F.lit(True).alias("found"), F.lit(False).alias("written"),
+                          *[F.col(f).alias(f"was_{f}") for f in fields])
+        rows = apply_updates(kept, latest.withColumn("written", F.lit(True)), {**fields, "written": "written"}, self.key)
+        if touched:
+            # A table can't be overwritten while it is read, so the new buckets are set aside first.
+            self._bucketed(rows, self.key).write.mode("overwrite").parquet(merged)
+            self._overwrite(self.spark.read.parquet(merged).select(*self.schema.fieldNames(), "bucket"), "dynamic")
+            rows = self.spark.read.parquet(merged)
+        return rows.where("written").select(self.key, F.coalesce("found", F.lit(False)).alias("found"), *fields, *[f"was_{f}" for f in fields])

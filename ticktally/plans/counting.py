@@ -20,7 +20,7 @@ from ticktally.operators.keys import decode_keys, fingerprint, key_dictionary
 from ticktally.operators.rankings import top_k, top_k_per_group
 from ticktally.operators.records import drop_empty
 from ticktally.operators.scan import keyed_scan
-from ticktally.operators.upsert import apply_updates, latest_update_per_id, new_table_root, upsert_batch
+from ticktally.operators.upsert import DOCUMENT_SCHEMA, ResultStore, apply_updates, latest_update_per_id
 from ticktally.operators.windows import (change_points, delta_points, incremental_count as incremental,
                                          slice_width, sliding_count as sliding, tumbling_count as tumbling,
                                          window_at)
@@ -41,11 +41,6 @@ COMPACT_KEYS = True
 AS_OF = datetime(2024, 5, 7, 12, 0, 0, tzinfo=timezone.utc)
 AT_TICK = datetime(2024, 5, 7, 21, 0, 0, tzinfo=timezone.utc)
 
-RESULT_SCHEMA = T.StructType([
-    T.StructField("id", T.StringType()), T.StructField("cnt", T.LongType()),
-    T.StructField("updated_at", T.TimestampType()), T.StructField("note", T.StringType()),
-])
-
 
 def _us(dt: datetime) -> int:
     return int(dt.timestamp()) * 1_000_000
@@ -82,14 +77,16 @@ def write_change_log(spark: SparkSession, changes: DataFrame, purpose: str) -> s
     return path
 
 
-def run_counting_job(spark: SparkSession, changes: DataFrame, result_root: str | None = None,
-                     initial: DataFrame | None = None, purpose: str = "change-log") -> DataFrame:
-    """Write a change log as a table, and upsert each key's latest change into the result table."""
-    log = spark.read.parquet(write_change_log(spark, changes, purpose))
-    root = result_root or new_table_root(spark, "result-table")
-    base = initial if initial is not None else spark.createDataFrame([], RESULT_SCHEMA)
-    latest = latest_update_per_id(log, key="key")
-    upsert_batch(spark, root, latest, batch_id=1, fields={"cnt": "cnt", "updated_at": "tick"}, initial=base)
+def run_counting_job(spark: SparkSession, changes: DataFrame, initial: DataFrame | None = None,
+                     store: ResultStore | None = None) -> DataFrame:
+    """Write a change log as a table, and bring each key's latest change into the result store.
+
+    The store starts as ``initial``; by default it is new and empty.
+    """
+    log = spark.read.parquet(write_change_log(spark, changes, "change-log"))
+    store = store or ResultStore(spark, fresh_dir(spark, "result-store"), DOCUMENT_SCHEMA)
+    store.write(initial if initial is not None else spark.createDataFrame([], DOCUMENT_SCHEMA))
+    store.upsert(latest_update_per_id(log, key="key"), {"cnt": "cnt", "updated_at": "tick"})
     return log
 
 

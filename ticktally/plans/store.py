@@ -11,8 +11,7 @@ from ticktally.functions.ticks import bucket_end, micros, seconds, to_timestamp
 from ticktally.operators import changes, validation
 from ticktally.operators.sinks import (OK_STATUSES, RETRYABLE_STATUSES, Transport, accept_all, bulk_lines,
                                        result_documents as documents, send_bulk)
-from ticktally.operators.upsert import (check_no_conflicts, latest_update_per_id as latest,
-                                        new_table_root, read_current, upsert_batch, write_version)
+from ticktally.operators.upsert import DOCUMENT_SCHEMA, ResultStore, check_no_conflicts, latest_update_per_id as latest
 from ticktally.plans.inputs import updates
 from ticktally.session import fresh_dir
 from ticktally.sources.profiles import resolve_profiles
@@ -28,15 +27,19 @@ def latest_update_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest(updates(spark, data_dir))
 
 
+def _result_store(spark: SparkSession, data_dir: str) -> ResultStore:
+    """A copy of the result store that updates can be applied to."""
+    store = ResultStore(spark, fresh_dir(spark, "result-store"), DOCUMENT_SCHEMA)
+    store.write(read_table(spark, data_dir, "result_docs"))
+    return store
+
+
 def keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the update stream to a copy of the result store and return the new table version."""
-    validated = validation.update_validation(read_table(spark, data_dir, "doc_updates"))
-    check_no_conflicts(validated)
-    root = new_table_root(spark, "result-store")
-    write_version(read_table(spark, data_dir, "result_docs"), root, 0)
-    upsert_batch(spark, root, latest(updates(spark, data_dir)), batch_id=1,
-                 fields={"cnt": "cnt", "updated_at": "tick"})
-    return read_current(spark, root)
+    """Apply the update stream to a copy of the result store and return all its documents."""
+    check_no_conflicts(validation.update_validation(read_table(spark, data_dir, "doc_updates")))
+    store = _result_store(spark, data_dir)
+    store.upsert(latest(updates(spark, data_dir)), {"cnt": "cnt", "updated_at": "tick"})
+    return store.read()
 
 
 def result_documents(spark: SparkSession, data_dir: str) -> DataFrame:

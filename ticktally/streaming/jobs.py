@@ -3,8 +3,7 @@
 Every sink here is a ``foreachBatch`` that writes the micro-batch to a
 folder named by its batch id with ``overwrite``; a batch replayed after a
 failure rewrites the same folder, so the log holds each change exactly once.
-Result-table upserts are versioned by batch id and skip batches already
-committed.  Offsets and state live in the query's checkpoint location, so a
+Upserts into the result store give the same documents when they are repeated.  Offsets and state live in the query's checkpoint location, so a
 stopped query resumes where it left off.
 """
 
@@ -17,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ticktally.functions.ticks import micros, seconds, to_timestamp, ttl_steps_us
 from ticktally.operators.changes import emit_on_change
-from ticktally.operators.upsert import latest_update_per_id, upsert_batch
+from ticktally.operators.upsert import ResultStore, latest_update_per_id
 from ticktally.operators.windows import change_points, delta_points
 from ticktally.streaming.detector import (CLOCK_OFFSET_US, INPUT_COLUMNS, NONE, OUTPUT_SCHEMA, STATE_SCHEMA,
                                          UPDATE_OUTPUT_SCHEMA, UPDATE_STATE_SCHEMA, detector, event_time,
@@ -120,10 +119,9 @@ def handover_seeds(records_before: DataFrame, cut_us: int, window_s: float, slid
     return done, seeds
 
 
-def start_change_log(changes: DataFrame, log_dir: str, checkpoint: str, result_root: str | None = None,
-                     initial: DataFrame | None = None, drop_keys: list[str] | None = None,
+def start_change_log(changes: DataFrame, log_dir: str, checkpoint: str, store: ResultStore | None = None, drop_keys: list[str] | None = None,
                      available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Append each micro-batch's changes to ``log_dir/batch_id=N`` and upsert them into a result table."""
+    """Append each micro-batch's changes to ``log_dir/batch_id=N`` and upsert them into a result store."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -133,10 +131,9 @@ def start_change_log(changes: DataFrame, log_dir: str, checkpoint: str, result_r
                             F.count_if(F.col("cnt") == 0).alias("zeros"))
         path = f"{log_dir}/batch_id={batch_id}"
         rows.write.mode("overwrite").parquet(path)
-        if result_root is not None:
+        if store is not None:
             written = spark.read.schema(CHANGE_SCHEMA).parquet(path)
-            upsert_batch(spark, result_root, latest_update_per_id(written, key="key"), batch_id + 1,
-                         fields={"cnt": "cnt", "updated_at": "tick"}, initial=initial)
+            store.upsert(latest_update_per_id(written, key="key"), {"cnt": "cnt", "updated_at": "tick"})
 
     writer = changes.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 second")
