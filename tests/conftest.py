@@ -9,7 +9,7 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-TABLES = ["kafka_records", "feed_lines", "result_docs", "doc_updates", "bulk_items", "job_profiles"]
+TABLES = ["kafka_records", "feed_lines", "result_docs", "doc_updates", "bulk_items", "job_profiles", "burst_records"]
 
 
 def data_root() -> str:

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from ticktally.plans import audits, audits_sql, counting, counting_sql, profiles, profiles_sql, records
+from ticktally.plans import audits, audits_sql, clicks, clicks_sql, counting, counting_sql, profiles, profiles_sql, records
 from ticktally.plans import reports, reports_sql, store, store_sql
 from tests.compare import assert_same
 from tests.conftest import data_root, duck
@@ -15,6 +15,7 @@ CASES = [
     (counting.emit_on_change_immediate, counting_sql.EMIT_ON_CHANGE_IMMEDIATE_SQL, ()),
     (counting.incremental_count, counting_sql.INCREMENTAL_COUNT_SQL, ()),
     (counting.feed_count_job, counting_sql.FEED_COUNT_JOB_SQL, ()),
+    (counting.hot_key_change_log, counting_sql.HOT_KEY_CHANGE_LOG_SQL, ()),
     (counting.change_volume_per_minute, counting_sql.CHANGE_VOLUME_PER_MINUTE_SQL, ()),
     (counting.sliding_count, counting_sql.SLIDING_COUNT_SQL, ()),
     (counting.sliding_count_long_window, counting_sql.SLIDING_COUNT_LONG_WINDOW_SQL, ()),
@@ -62,6 +63,12 @@ CASES = [
     (store.write_metrics, store_sql.WRITE_METRICS_SQL, ()),
     (store.sink_failures_final, store_sql.SINK_FAILURES_FINAL_SQL, ()),
     (store.sink_error_summary, store_sql.SINK_ERROR_SUMMARY_SQL, ()),
+    (store.incremental_store_upsert, store_sql.INCREMENTAL_STORE_UPSERT_SQL, ()),
+    (store.bulk_retry_replay, store_sql.BULK_RETRY_REPLAY_SQL, ()),
+    (store.failed_write_repair, store_sql.FAILED_WRITE_REPAIR_SQL, ()),
+    (clicks.visitor_sessions, clicks_sql.VISITOR_SESSIONS_SQL, ()),
+    (clicks.two_hour_traffic_report, clicks_sql.TWO_HOUR_TRAFFIC_REPORT_SQL, ()),
+    (clicks.split_payload_counts, clicks_sql.SPLIT_PAYLOAD_COUNTS_SQL, ()),
     (profiles.profile_resolution, profiles_sql.PROFILE_RESOLUTION_SQL, ()),
     (profiles.profile_topics, profiles_sql.PROFILE_TOPICS_SQL, ()),
     (profiles.profile_backfill, profiles_sql.PROFILE_BACKFILL_SQL, ()),

@@ -126,6 +126,17 @@ def feed_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(write_change_log(spark, changes, "feed-change-log"))
 
 
+def hot_key_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The production change log of a load in which one payload carries a third of all records.
+
+    Counts are summed by tick before the shuffle, and the scan over a payload's ticks is cut into slices
+    of time, so the hot payload is shared out between tasks.
+    """
+    landed = read_table(spark, data_dir, "burst_records").where(present("payload"))
+    records = landed.select("record_id", fingerprint(F.col("payload")).alias("key"), "ts").repartition("record_id").distinct()
+    return decode_keys(emit_on_change(records, PROD_WINDOW_S, PROD_SLIDE_S, PROD_TTL_S), key_dictionary(landed.select(F.col("payload").alias("key"))), "key")
+
+
 def change_volume_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upserts per minute the production job sends, split into changes and expiry zeros."""
     records, _ = _keyed_records(spark, data_dir)

@@ -20,6 +20,10 @@ COUNTED_FEED_CTE = """
 r AS (SELECT value AS key, epoch_us(arrival_ts) AS ts FROM feed_lines WHERE value <> '')
 """
 
+COUNTED_BURST_CTE = """
+r AS (SELECT payload AS key, epoch_us(ts) AS ts FROM (SELECT DISTINCT * FROM burst_records) WHERE payload <> '')
+"""
+
 
 def sliding_sql(window_s: int, slide_s: int, value: str = "cnt") -> str:
     """Every positive (key, tick) count: each record listed at every tick T with T - W <= ts < T."""
@@ -93,6 +97,7 @@ EMIT_ON_CHANGE_SQL = idle_sql(60, 1, 120)
 EMIT_ON_CHANGE_IMMEDIATE_SQL = immediate_sql(7200, 1)
 INCREMENTAL_COUNT_SQL = immediate_sql(600, 1)
 FEED_COUNT_JOB_SQL = idle_sql(60, 1, 120, COUNTED_FEED_CTE)
+HOT_KEY_CHANGE_LOG_SQL = idle_sql(7200, 1, 14400, COUNTED_BURST_CTE)
 SLIDING_COUNT_SQL = sliding_sql(60, 1)
 SLIDING_COUNT_LONG_WINDOW_SQL = sliding_sql(7200, 600)
 APPROX_SLIDING_COUNT_SQL = sliding_sql(7200, 600, "est_cnt")

@@ -99,7 +99,7 @@ _ALL_STRINGS = " AND ".join(f"json_type(j, '$.\"{f}\"') = 'VARCHAR'" for f in _F
 # Unicode White_Space characters.
 _WS = r"[\x{0009}-\x{000D}\x{0020}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
-_REASONS = f"""
+PAYLOAD_REASONS_CTE = f"""
 WITH {_DISTINCT},
 prep AS (
   SELECT *, CASE WHEN suffix(payload, chr(13) || chr(10)) THEN left(payload, length(payload) - 2)
@@ -118,17 +118,17 @@ checked AS (
 )
 """
 
-PAYLOAD_SCHEMA_VALIDATION_SQL = _REASONS + """
+PAYLOAD_SCHEMA_VALIDATION_SQL = PAYLOAD_REASONS_CTE + """
 SELECT topic, "partition", "offset", reason, reason = 'ok' AS valid FROM checked
 """
 
-_PARSED = ", ".join(f"json_extract_string(j, '$.\"{f}\"') AS \"{f}\"" for f in [
+PARSED_FIELDS = ", ".join(f"json_extract_string(j, '$.\"{f}\"') AS \"{f}\"" for f in [
     "pageCount", "ipCityId", "loginKey", "openid", "ip", "ipCountryId",
     "sessionId", "label", "uuid", "brVersion", "loginCount", "ipProvinceId",
     "platCode", "ipCountyid", "productCode", "browser", "fromPage", "chnCode",
     "action", "visitDate", "category", "value",
 ])
 
-CLICK_EVENT_PARSE_SQL = _REASONS + f"""
-SELECT topic, "partition", "offset", ts, {_PARSED} FROM checked WHERE reason = 'ok'
+CLICK_EVENT_PARSE_SQL = PAYLOAD_REASONS_CTE + f"""
+SELECT topic, "partition", "offset", ts, {PARSED_FIELDS} FROM checked WHERE reason = 'ok'
 """

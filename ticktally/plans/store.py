@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticktally.functions.ticks import bucket_end, micros, seconds, to_timestamp
+from ticktally.functions.ticks import bucket_end, floor_to, micros, seconds, to_timestamp
 from ticktally.operators import changes, validation
 from ticktally.operators.sinks import (OK_STATUSES, RETRYABLE_STATUSES, Transport, accept_all, bulk_lines,
                                        result_documents as documents, send_bulk)
@@ -42,6 +42,28 @@ def keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
+def incremental_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the updates to a copy of the result store hour by hour; per hour, what became of its ids.
+
+    Each batch rewrites only the store's buckets that hold its ids.  ``store_docs`` is how many documents
+    the store has after it.
+    """
+    docs = read_table(spark, data_dir, "result_docs").count()
+    store, hour = _result_store(spark, data_dir), to_timestamp(floor_to(micros("tick"), seconds(3600)))
+    # One row per id and hour, written once by hour: a batch then reads its own folder only.
+    by_hour, applied = fresh_dir(spark, "hourly-updates"), fresh_dir(spark, "applied-updates")
+    newest = updates(spark, data_dir).groupBy(hour.alias("hour"), "id").agg(F.max_by("cnt", "tick").alias("cnt"), F.max("tick").alias("tick"))
+    newest.hint("rebalance", "hour").withColumn("batch", F.unix_seconds("hour")).write.partitionBy("batch").parquet(by_hour)
+    stored = spark.read.schema("hour timestamp, id string, cnt long, tick timestamp, batch long").parquet(by_hour)
+    for (batch,) in stored.select("batch").distinct().orderBy("batch").collect():
+        done = store.upsert(stored.where(F.col("batch") == batch), {"cnt": "cnt", "updated_at": "tick"})
+        same = F.coalesce(F.col("found") & (F.col("cnt") == F.col("was_cnt")), F.lit(False))
+        done.agg(F.timestamp_seconds(F.lit(batch)).alias("hour"), F.count(F.lit(1)).alias("written"), F.count_if(~F.col("found")).alias("inserted"),
+                 F.count_if(F.col("found") & ~same).alias("changed"), F.count_if(same).alias("unchanged")).write.mode("append").parquet(applied)
+    hours = spark.read.schema("hour timestamp, written long, inserted long, changed long, unchanged long").parquet(applied)
+    return hours.withColumn("store_docs", docs + F.sum("inserted").over(Window.orderBy("hour")))
+
+
 def result_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One document per distinct update, with field names from the document profile."""
     prof = resolve_profiles(read_table(spark, data_dir, "job_profiles")).where(F.col("profile") == DOCUMENT_PROFILE)
@@ -128,3 +150,46 @@ def sink_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bulk_items").groupBy(hour.alias("hour"), "status").agg(
         F.count(F.lit(1)).alias("items"), F.countDistinct("doc_id").alias("docs"),
         F.countDistinct("request_id").alias("requests"), F.count_if(F.col("attempt") > 1).alias("retries"))
+
+
+def bulk_retry_replay(spark: SparkSession, data_dir: str, disagreements_path: str | None = None) -> DataFrame:
+    """What the sink's retry rules make of the store's logged answers: per document, resends and the last write's outcome.
+
+    A document answered 429 or 503 is sent again, so each such answer but the last one of its document
+    has a resend right after it, and no document's answers need to be put in order.  Documents whose
+    outcome differs from ``sink_failures_final`` are written to ``disagreements_path``.
+    """
+    retry = F.col("status").isin(*RETRYABLE_STATUSES)
+    order = F.struct("sent_at", "attempt", "request_id", "item_seq")
+    per_doc = read_table(spark, data_dir, "bulk_items").groupBy("doc_id").agg(
+        F.count(F.lit(1)).alias("answers"), F.count_if(retry).alias("retried"), F.max_by("status", order).alias("last_status"))
+    last = F.col("last_status")
+    outcome = F.when(last.isin(*OK_STATUSES), "delivered").when(last.isin(*RETRYABLE_STATUSES), "pending").otherwise("rejected")
+    replayed = per_doc.select("doc_id", "answers", (F.col("retried") - last.isin(*RETRYABLE_STATUSES).cast("long")).alias("resends"),
+                              "last_status", outcome.alias("outcome"))
+    failed = sink_failures_final(spark, data_dir).select("doc_id", F.col("last_status").alias("failed_status"), "retryable")
+    both = replayed.join(failed, "doc_id", "full_outer")
+    expected = F.when(F.col("retryable"), "pending").when(~F.col("retryable"), "rejected").otherwise("delivered")
+    agree = F.col("outcome").eqNullSafe(expected) & (F.col("failed_status").isNull() | F.col("failed_status").eqNullSafe(last))
+    both.where(~agree).write.parquet(disagreements_path or fresh_dir(spark, "retry-disagreements"))
+    return replayed
+
+
+def failed_write_repair(spark: SparkSession, data_dir: str, transport_factory: Callable[[], Transport] = accept_all,
+                        quarantine_path: str | None = None, metrics_path: str | None = None) -> DataFrame:
+    """Send the documents whose last write failed again, with their current counts.
+
+    Only a rejection for load (429, 503) can be mended by sending again.  Other documents, those without
+    a current count and the empty id go to ``quarantine_path`` with their last error; each task's
+    acknowledged rows and elapsed time go to ``metrics_path``.  The default transport is a dry run.
+    """
+    saved = fresh_dir(spark, "write-repairs")
+    failed, current = sink_failures_final(spark, data_dir), latest(read_table(spark, data_dir, "doc_updates"))
+    resend = F.col("retryable") & F.col("cnt").isNotNull() & (F.col("doc_id") != "")
+    found = failed.join(current, failed["doc_id"] == current["id"], "left").withColumn("action", F.when(resend, "resend").otherwise("quarantine"))
+    found.select("doc_id", "last_status", "last_error", "cnt", "tick", "action").write.parquet(saved)
+    repairs = spark.read.parquet(saved)
+    repairs.where("action = 'quarantine'").write.parquet(quarantine_path or fresh_dir(spark, "write-quarantine"))
+    lines = bulk_lines(repairs.where("action = 'resend'"), RESULT_INDEX, key="doc_id")
+    send_bulk(lines, transport_factory).write.parquet(metrics_path or fresh_dir(spark, "repair-metrics"))
+    return repairs.drop("last_error")

@@ -112,3 +112,38 @@ SELECT make_timestamp((floor(epoch_us(sent_at) / 3600000000)::BIGINT) * 36000000
        count(*) FILTER (WHERE attempt > 1)::BIGINT AS retries
 FROM bulk_items GROUP BY ALL
 """
+
+INCREMENTAL_STORE_UPSERT_SQL = f"""
+WITH {_UPDATES},
+hourly AS (SELECT time_bucket(INTERVAL 1 HOUR, tick) AS hour, id, max_by(cnt, tick) AS cnt FROM u GROUP BY ALL),
+seen AS (
+  SELECT h.*, row_number() OVER w > 1 OR d.id IS NOT NULL AS found,
+         CASE WHEN row_number() OVER w > 1 THEN lag(h.cnt) OVER w ELSE d.cnt END AS was
+  FROM hourly h LEFT JOIN result_docs d ON d.id = h.id WINDOW w AS (PARTITION BY h.id ORDER BY h.hour)
+),
+hours AS (
+  SELECT hour, count(*) AS written, count(*) FILTER (WHERE NOT found) AS inserted,
+         count(*) FILTER (WHERE found AND was IS DISTINCT FROM cnt) AS changed, count(*) FILTER (WHERE found AND was = cnt) AS unchanged
+  FROM seen GROUP BY hour
+)
+SELECT *, ((SELECT count(*) FROM result_docs) + sum(inserted) OVER (ORDER BY hour))::BIGINT AS store_docs FROM hours
+"""
+
+BULK_RETRY_REPLAY_SQL = """
+WITH answers AS (
+  SELECT *, lag(status) OVER w IN (429, 503) AS resend, row_number() OVER (PARTITION BY doc_id ORDER BY sent_at DESC, attempt DESC, request_id DESC, item_seq DESC) AS back
+  FROM bulk_items WINDOW w AS (PARTITION BY doc_id ORDER BY sent_at, attempt, request_id, item_seq)
+)
+SELECT doc_id, count(*) AS answers, count(*) FILTER (WHERE resend) AS resends, max(status) FILTER (WHERE back = 1) AS last_status,
+       CASE WHEN max(status) FILTER (WHERE back = 1) IN (200, 201) THEN 'delivered'
+            WHEN max(status) FILTER (WHERE back = 1) IN (429, 503) THEN 'pending' ELSE 'rejected' END AS outcome
+FROM answers GROUP BY doc_id
+"""
+
+FAILED_WRITE_REPAIR_SQL = f"""
+WITH failed AS ({SINK_FAILURES_FINAL_SQL}),
+newest AS (SELECT id, max_by(cnt, tick) AS cnt, max(tick) AS tick FROM doc_updates GROUP BY id)
+SELECT doc_id, last_status, cnt, tick,
+       CASE WHEN retryable AND cnt IS NOT NULL AND doc_id <> '' THEN 'resend' ELSE 'quarantine' END AS action
+FROM failed LEFT JOIN newest ON id = doc_id
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticktally.functions.payloads import utf8
+from ticktally.streaming.keyed_state import records_once
 
 # The schema Spark's Kafka source produces.
 KAFKA_SCHEMA = T.StructType([
@@ -82,19 +83,16 @@ def distinct_records(raw: DataFrame, columns: list[str] | None = None) -> DataFr
     be kilobytes long) and deduplicated by a hash aggregate inside each
     partition; ``dropDuplicates`` would keep the other columns in a
     sort-based ``first`` buffer.  Copies are rare, so skipping map-side
-    combining costs little.  Streams use a watermark-bounded
-    deduplication instead (see the streaming package).
+    combining costs little.  Streams keep state instead (``records_once``).
     """
     cols = columns or raw.columns
     return raw.select(*cols).repartition(*RECORD_ID).distinct()
 
 
-def kafka_source(raw: DataFrame, topics: str | Iterable[str] | None = PRODUCTION_TOPICS,
-                 redelivered_within: str = "2 days") -> DataFrame:
+def kafka_source(raw: DataFrame, topics: str | Iterable[str] | None = PRODUCTION_TOPICS) -> DataFrame:
     """The decoded records of the subscribed topics, each record once.
 
-    A stream remembers record ids until its newest record time is ``redelivered_within`` ahead, so
-    the span must cover both late repeats and producer clocks that run ahead.
+    A stream keeps one bit of state per record, so no copy is let through and no record is too late.
 
     ``raw`` is in ``KAFKA_SCHEMA``: a subscribed stream or a landed dump.
     ``topics=None`` reads every topic.
@@ -102,8 +100,4 @@ def kafka_source(raw: DataFrame, topics: str | Iterable[str] | None = PRODUCTION
     df = raw
     if topics is not None:
         df = df.where(F.col("topic").isin(topic_list(topics)))
-    if df.isStreaming:
-        df = df.withWatermark("timestamp", redelivered_within).dropDuplicatesWithinWatermark(RECORD_ID)
-    else:
-        df = distinct_records(df)
-    return decode_records(df)
+    return decode_records(records_once(df) if df.isStreaming else distinct_records(df))
