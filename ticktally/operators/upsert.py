@@ -65,6 +65,12 @@ def check_no_conflicts(validation: DataFrame) -> None:
 
 #: Buckets of a new table.  A batch rewrites whole buckets, so large tables want more of them.
 BUCKETS = 32
+BUCKET_DOCS = 100_000
+
+
+def bucket_count(docs: int) -> int:
+    """Buckets for a table of about ``docs`` documents."""
+    return max(4, docs // BUCKET_DOCS)
 
 
 class ResultStore:
@@ -114,12 +120,12 @@ class ResultStore:
     def upsert(self, latest: DataFrame, fields: dict[str, str]) -> DataFrame:
         """Apply one update per id (see ``apply_updates``); returns what was applied.
 
+        ``latest`` is read twice, first for the buckets it touches, so let it come from a written table.
         The result has ``id``, ``found`` (the store had the id) and, for each updated field, its value
         before as ``was_<field>``.  It can be read until the next batch.  An empty batch writes nothing.
         """
-        updates, merged = f"{self.root}/updates", f"{self.root}/merged"
-        self._bucketed(latest.select(F.col("id").alias(self.key), *set(fields.values())), self.key).write.mode("overwrite").parquet(updates)
-        latest = self.spark.read.parquet(updates)
+        merged = f"{self.root}/merged"
+        latest = self._bucketed(latest.select(F.col("id").alias(self.key), *set(fields.values())), self.key)
         touched = [r["bucket"] for r in latest.select("bucket").distinct().collect()]
         old = self._stored().where(F.col("bucket").isin(touched))
         kept = old.select(*self.schema.fieldNames(), F.lit(True).alias("found"), F.lit(False).alias("written"),
@@ -127,7 +133,8 @@ class ResultStore:
         rows = apply_updates(kept, latest.withColumn("written", F.lit(True)), {**fields, "written": "written"}, self.key)
         if touched:
             # A table can't be overwritten while it is read, so the new buckets are set aside first.
-            self._bucketed(rows, self.key).write.mode("overwrite").parquet(merged)
-            self._overwrite(self.spark.read.parquet(merged).select(*self.schema.fieldNames(), "bucket"), "dynamic")
-            rows = self.spark.read.parquet(merged)
+            rows = self._bucketed(rows, self.key)
+            rows.write.mode("overwrite").parquet(merged)
+            rows = self.spark.read.schema(rows.schema).parquet(merged)
+            self._overwrite(rows.select(*self.schema.fieldNames(), "bucket"), "dynamic")
         return rows.where("written").select(self.key, F.coalesce("found", F.lit(False)).alias("found"), *fields, *[f"was_{f}" for f in fields])

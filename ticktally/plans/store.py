@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticktally.functions.ticks import bucket_end, floor_to, micros, seconds, to_timestamp
 from ticktally.operators import changes, validation
 from ticktally.operators.sinks import (OK_STATUSES, RETRYABLE_STATUSES, Transport, accept_all, bulk_lines,
                                        result_documents as documents, send_bulk)
-from ticktally.operators.upsert import DOCUMENT_SCHEMA, ResultStore, check_no_conflicts, latest_update_per_id as latest
+from ticktally.operators.upsert import DOCUMENT_SCHEMA, ResultStore, bucket_count, check_no_conflicts, latest_update_per_id as latest
 from ticktally.plans.inputs import updates
 from ticktally.session import fresh_dir
 from ticktally.sources.profiles import resolve_profiles
@@ -29,8 +29,9 @@ def latest_update_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _result_store(spark: SparkSession, data_dir: str) -> ResultStore:
     """A copy of the result store that updates can be applied to."""
-    store = ResultStore(spark, fresh_dir(spark, "result-store"), DOCUMENT_SCHEMA)
-    store.write(read_table(spark, data_dir, "result_docs"))
+    docs = read_table(spark, data_dir, "result_docs")
+    store = ResultStore(spark, fresh_dir(spark, "result-store"), DOCUMENT_SCHEMA, buckets=bucket_count(docs.count()))
+    store.write(docs)
     return store
 
 
@@ -51,17 +52,19 @@ def incremental_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "result_docs").count()
     store, hour = _result_store(spark, data_dir), to_timestamp(floor_to(micros("tick"), seconds(3600)))
     # One row per id and hour, written once by hour: a batch then reads its own folder only.
-    by_hour, applied = fresh_dir(spark, "hourly-updates"), fresh_dir(spark, "applied-updates")
+    by_hour = fresh_dir(spark, "hourly-updates")
     newest = updates(spark, data_dir).groupBy(hour.alias("hour"), "id").agg(F.max_by("cnt", "tick").alias("cnt"), F.max("tick").alias("tick"))
-    newest.hint("rebalance", "hour").withColumn("batch", F.unix_seconds("hour")).write.partitionBy("batch").parquet(by_hour)
-    stored = spark.read.schema("hour timestamp, id string, cnt long, tick timestamp, batch long").parquet(by_hour)
+    newest.select(F.unix_seconds("hour").alias("batch"), "id", "cnt", "tick").hint("rebalance", "batch").write.partitionBy("batch").parquet(by_hour)
+    stored = spark.read.schema("id string, cnt long, tick timestamp, batch long").parquet(by_hour)
+    same, hours = F.coalesce(F.col("found") & (F.col("cnt") == F.col("was_cnt")), F.lit(False)), []
     for (batch,) in stored.select("batch").distinct().orderBy("batch").collect():
-        done = store.upsert(stored.where(F.col("batch") == batch), {"cnt": "cnt", "updated_at": "tick"})
-        same = F.coalesce(F.col("found") & (F.col("cnt") == F.col("was_cnt")), F.lit(False))
-        done.agg(F.timestamp_seconds(F.lit(batch)).alias("hour"), F.count(F.lit(1)).alias("written"), F.count_if(~F.col("found")).alias("inserted"),
-                 F.count_if(F.col("found") & ~same).alias("changed"), F.count_if(same).alias("unchanged")).write.mode("append").parquet(applied)
-    hours = spark.read.schema("hour timestamp, written long, inserted long, changed long, unchanged long").parquet(applied)
-    return hours.withColumn("store_docs", docs + F.sum("inserted").over(Window.orderBy("hour")))
+        done = store.upsert(stored.where(F.col("batch") == batch), {"cnt": "cnt", "updated_at": "tick"}).agg(
+            F.lit(batch).alias("batch"), F.count(F.lit(1)).alias("written"), F.count_if(~F.col("found")).alias("inserted"),
+            F.count_if(F.col("found") & ~same).alias("changed"), F.count_if(same).alias("unchanged")).first()
+        docs += done["inserted"]
+        hours.append((*done, docs))
+    applied = spark.createDataFrame(hours, "batch long, written long, inserted long, changed long, unchanged long, store_docs long")
+    return applied.select(F.timestamp_seconds("batch").alias("hour"), *applied.columns[1:])
 
 
 def result_documents(spark: SparkSession, data_dir: str) -> DataFrame:
