@@ -38,6 +38,21 @@ def test_near_vectors_reach_the_recall(table, part_rows):
     assert all(r.kept == (r.vec_id == r.component_id) for r in found.values())
 
 
+def test_both_vectors_of_a_link_count_it(spark):
+    # Made-up pairs just above the bound, far from all other pairs.
+    rng = np.random.default_rng(6)
+    one = rng.normal(size=(3000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    away = rng.normal(size=one.shape)
+    away -= (away * one).sum(1)[:, None] * one
+    two = 0.901 * one + np.sqrt(1 - 0.901 ** 2) * away / np.linalg.norm(away, axis=1, keepdims=True)
+    table = spark.createDataFrame(list(enumerate(np.concatenate((one, two)).tolist())), "vec_id long, embedding array<double>")
+    found = {r.vec_id: r for r in multi_index.near_vectors(table).collect()}
+    joined = [i for i in range(3000) if found[i + 3000].component_id == i]
+    assert len(joined) >= 0.99 * 3000
+    assert all(found[i].n_links == found[i + 3000].n_links == (1 if i in set(joined) else 0) for i in range(3000))
+
+
 @pytest.mark.parametrize("part_rows", [4000, 9])
 def test_top_matches_equal_brute_force(table, part_rows):
     ids, vectors = usable(table)

@@ -72,10 +72,13 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE, recall: float = TAR
     books = centroids(points[:, :middle], CODEBOOK), centroids(points[:, middle:], CODEBOOK)
     limit = reach(points.shape[1], cosine, recall)
 
+    def cells_near(units: np.ndarray):
+        return (plane_distances(h, c) for h, c in zip((units[:, :middle], units[:, middle:]), books))
+
     def place(batches):
         for batch in batches:
             units = _units(batch.column("embedding"))
-            (a, first), (b, second) = (plane_distances(h, c) for h, c in zip((units[:, :middle], units[:, middle:]), books))
+            (a, first), (b, second) = cells_near(units)
             query, i, j = np.nonzero(first[:, :, None] + second[:, None, :] <= limit)
             taken = pa.array(np.concatenate((np.arange(len(units)), query)))
             cells = np.concatenate((a * len(books[1]) + b, i * len(books[1]) + j))
@@ -114,6 +117,12 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE, recall: float = TAR
             root = local_components(len(members), place[one], place[len(asks) + two])
             links = np.zeros(len(members), np.int64)
             np.add.at(links, place[:len(asks)], near @ copies[held])
+            # A stored vector that doesn't visit the query's own cell counts the link here.
+            (a, _), (b, _) = cells_near(units[asks[one]])
+            (_, first), (_, second) = cells_near(units[held[two]])
+            pair = np.arange(len(one))
+            missed = first[pair, a] + second[pair, b] > limit
+            np.add.at(links, place[len(asks) + two[missed]], copies[asks[one[missed]]])
             found = np.flatnonzero((links > 0) | (root != np.arange(len(members))))
             yield pa.RecordBatch.from_arrays([pa.array(members[found]), pa.array(links[found]), pa.array(members[root[found]])], names=["rep", "links", "root"])
 

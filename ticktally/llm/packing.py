@@ -10,13 +10,14 @@ shard wastes at most part of its last sequences.
 from __future__ import annotations
 
 import base64
+import re
 import zlib
 from array import array
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticktally.llm.runs import map_groups
@@ -30,13 +31,15 @@ END_ID = 0
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}
 _CACHE_WORDS = 1_000_000
+# White space that the split takes as one although single spaces stand in it.
+_MIXED_SPACE = re.compile(r" \s+ ").search
 
 
 class Encoder(dict):
     """Token ids of texts, as bytes of unsigned 32-bit integers, from a rank file of a byte-level BPE.
 
     The split never joins text across a single space, so each space-separated part is encoded once
-    and remembered.  Texts with runs of spaces or special tokens are encoded whole.
+    and remembered.  Texts with special tokens or several spaces in one run of white space are encoded whole.
     """
 
     def __init__(self, rank_file: str):
@@ -52,7 +55,7 @@ class Encoder(dict):
         return ids
 
     def ids(self, text: str) -> bytes:
-        if "  " in text or any(s in text for s in SPECIAL):
+        if "  " in text or _MIXED_SPACE(text) or any(s in text for s in SPECIAL):
             return array("I", self._bpe.encode(text, allowed_special="all")).tobytes()
         first, *rest = text.split(" ")
         return self[first] + b"".join([self[" " + part] for part in rest])
@@ -78,13 +81,13 @@ def token_pieces(docs: DataFrame, rank_file: str, length: int = SEQUENCE_TOKENS,
                 starts = [0, *range(total % length or length, total, length)]
                 for piece, (a, b) in enumerate(zip(starts, [*starts[1:], total])):
                     part = ids[4 * a:4 * b]
-                    rows.append((doc_id, piece, a, b - a, zlib.crc32(part), part))
+                    rows.append((doc_id, piece, a, b - a, zlib.crc32(part), np.frombuffer(part, np.int32) if with_ids else None))
             names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][:6 if with_ids else 5]
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kinds[k]) for k in range(len(names))], names=names)
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids)
+        cut, "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids)
 
 
 class _Lengths:
@@ -203,11 +206,27 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS, shard_pieces: int = SHA
     return map_groups(dealt, "shard", place, schema)
 
 
-def pack_documents(docs: DataFrame, rank_file: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack_documents(docs: DataFrame, rank_file: str, size: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
     """Each piece of each document of ``docs(doc_id, text, ...)`` with its place in the packed sequences.
 
-    A null or empty text is only its end token.  An empty table gives no pieces.
+    A null or empty text is only its end token.  An empty table gives no pieces.  ``with_ids`` adds ``ids``,
+    the piece's token ids, and ``copy``, which numbers the rows that share a ``doc_id`` from 1.
     """
-    saved = fresh_dir(docs.sparkSession, "token-pieces")
-    token_pieces(docs, rank_file, size).write.parquet(saved)
-    return pack(docs.sparkSession.read.parquet(saved), size)
+    spark, saved = docs.sparkSession, fresh_dir(docs.sparkSession, "token-pieces")
+    pieces = token_pieces(docs, rank_file, size, with_ids)
+    if not with_ids:
+        pieces.write.parquet(saved)
+        return pack(spark.read.parquet(saved), size)
+    # A document's pieces follow each other, so their first row stands for the document.
+    row = F.monotonically_increasing_id()
+    pieces.withColumn("row", row).write.parquet(saved)
+    pieces = spark.read.parquet(saved)
+    copy = F.dense_rank().over(Window.partitionBy("doc_id").orderBy(F.col("row") - F.col("piece")))
+    placed = pack(pieces.drop("ids"), size).withColumn("copy", copy)
+    return placed.join(pieces.select("row", "ids"), "row").drop("row")
+
+
+def sequences(packed: DataFrame) -> DataFrame:
+    """``sequence_id`` and ``ids``: the token ids of every sequence of ``pack_documents(..., with_ids=True)``."""
+    parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))
+    return packed.groupBy("sequence_id").agg(F.flatten(parts["ids"]).alias("ids"))
