@@ -3,7 +3,8 @@
 Run it on a folder that holds ``documents.parquet``:
 
     from corpus_pipeline import run
-    run(spark, "/data/folder").write.parquet("/data/packed")
+    from ticktally.llm.packing import sequences
+    sequences(run(spark, "/data/folder")).write.parquet("/data/sequences")
 """
 
 from __future__ import annotations
@@ -29,10 +30,14 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id; repeated rows stay once."""
+    """One document of each group of near duplicates, the one with the smallest id; repeated rows stay once, rows without an id all stay."""
     classes = jaccard_join.near_duplicates(docs)
     copies = classes.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti")
+    # Rows are repeated only where an id is, so only those texts are compared.
+    repeated = kept.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    once = kept.join(repeated, "doc_id", "left_anti").unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
+    return once.select(*docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -47,8 +52,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents' tokens, placed in training sequences."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    """The documents' token ids, placed in training sequences; ``packing.sequences`` puts each sequence together."""
+    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), with_ids=True)
 
 
 STAGES = [
