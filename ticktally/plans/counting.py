@@ -11,7 +11,6 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ticktally.functions.payloads import present, utf8
 from ticktally.functions.ticks import bucket_end, micros, seconds, to_timestamp, ttl_steps_us
