@@ -169,6 +169,19 @@ def test_token_files_round_trip(spark, docs, file_ids):
         token_files.TokenFile(bytes(100))
 
 
+def test_parts_are_learned_once_in_any_case():
+    from tokenizers import Tokenizer
+    tokenizer, encoder = Tokenizer.from_file(TOKENIZER), token_files.Encoder(TOKENIZER)
+    # Made-up texts; an added token counts only as it is written in the vocabulary.
+    texts = ["Word, WORD, word, wOrd", "WORD'S ÉÉN! İ ẞ K Å", "End<|endoftext|> WORD", "<|ENDOFTEXT|> Word", None]
+    for text in texts:
+        (found,) = encoder.encode([text])
+        assert np.frombuffer(found, f"<u{encoder.width}").tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
+    once = token_files.Encoder(TOKENIZER)
+    once.encode(texts[:1])
+    assert set(once) == {b"word", b"word,", b","}
+
+
 def test_token_files_of_far_ids_and_no_rows(spark, empty):
     folder = tempfile.mkdtemp()
     assert token_files.read_token_files(spark, folder, token_files.write_token_files(empty, folder, TOKENIZER)).count() == 0
