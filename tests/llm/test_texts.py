@@ -108,6 +108,33 @@ def test_context_tree_is_a_distribution():
     assert abs((10 ** score[np.isin(merged, every)]).sum() - 1) < 1e-9
 
 
+def test_contexts_cross_words():
+    rng = random.Random(8)
+    vocabulary = [context_tree.END, *{"".join(rng.choice("ab\0") for _ in range(rng.randint(1, 9))).encode() for _ in range(60)}]
+    texts = [[rng.randrange(1, len(vocabulary)) for _ in range(rng.randint(0, 30))] + [0] for _ in range(40)]
+    numbers = np.array([n for t in texts for n in t], np.uint32)
+    windows, parts, opening = context_tree.text_windows(vocabulary, numbers)
+    # A different weight for each window shows whether every word gets exactly its own.
+    weight = np.array([hash((int(w), 1)) % 10 ** 6 for w in windows], float)
+    owned = sum(np.bincount(owner, weight[np.searchsorted(windows, codes)], opening.max() + 1) for codes, owner in parts)
+    expected = []
+    for text in texts:
+        codes, sizes = context_tree.byte_windows([vocabulary[n] for n in text])
+        assert np.isin(codes, windows).all()
+        expected += np.add.reduceat(weight[np.searchsorted(windows, codes)], np.cumsum(sizes) - sizes).tolist()
+    assert (owned[numbers] + owned[opening]).tolist() == expected
+    # The same word after different words has different contexts.
+    codes, _ = context_tree.byte_windows([b"xy", b"a", b"xz", b"a"])
+    assert codes[3] != codes[8]
+
+
+def test_word_order_counts(spark):
+    # Made-up texts in which "b" always follows "a".
+    rows = [(i, "a b c d " * 20, "x") for i in range(1, 20)] + [(100, "a b c d", "x"), (200, "b a d c", "x")]
+    found = {r.doc_id: r for r in context_tree.score_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.col("doc_id") < 100).collect()}
+    assert abs(found[100].base_score - found[200].base_score) < 1e-9 and found[100].score > found[200].score
+
+
 def test_mix_takes_near_targets(docs):
     found = mixing.mix_sources(docs).toPandas()
     assert len(found) == docs.count()
