@@ -3,13 +3,16 @@
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ticktally.llm import context_tree, graded_quality, jaccard_join, language_crf, mixing, packing, samples, surrogates
+from ticktally.llm.shingles import text_slices
 
 DOCS = "doc_id long, text string, lang string, source string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -285,3 +288,24 @@ def test_empty_tables(spark):
     assert mixing.mix_sources(empty).count() == 0
     assert packing.pack_documents(empty, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).count() == 0
     assert language_crf.identify(empty, language_crf.fit(empty, F.lit(True))).count() == 0
+
+
+def test_weighing_many_words_takes_little_memory():
+    words = language_crf.Words([" ".join(f"w{i:x}ord{i}" for i in range(60_000))])
+    field = language_crf.Field([str(k) for k in range(16)], np.random.default_rng(3).random((1 << language_crf.FEATURE_BITS, 16)), np.zeros((16, 16)))
+    tracemalloc.start()
+    found = field.emissions(words)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    features, count = words.features()
+    assert peak < features.size * 16 * 8
+    last = features[-count[-1]:]
+    assert np.allclose(found[-1], field.weights[last].sum(axis=0) / np.sqrt(count[-1]))
+
+
+def test_text_slices_are_bounded_and_keep_groups_whole():
+    texts = pa.array(["x" * 40, None, "", "é" * 30, "y" * 500, "z"])
+    slices = text_slices(texts, size=100)
+    assert [i for a, b in slices for i in range(a, b)] == list(range(6)) and slices[0] == (0, 4)
+    assert text_slices(pa.chunked_array([texts]), np.array([0, 3]), size=10) == [(0, 3), (3, 6)]
+    assert text_slices(texts[:0]) == []
