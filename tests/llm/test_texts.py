@@ -309,3 +309,13 @@ def test_text_slices_are_bounded_and_keep_groups_whole():
     assert [i for a, b in slices for i in range(a, b)] == list(range(6)) and slices[0] == (0, 4)
     assert text_slices(pa.chunked_array([texts]), np.array([0, 3]), size=10) == [(0, 3), (3, 6)]
     assert text_slices(texts[:0]) == []
+
+
+def test_windows_of_long_texts_take_little_memory():
+    words = [context_tree.END, *(f"{i:x}".encode() for i in range(16))]
+    numbers = np.random.default_rng(4).integers(0, len(words), 1_000_000).astype(np.uint32)
+    tracemalloc.start()
+    context_tree.text_windows(words, numbers)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60 * len(numbers)
